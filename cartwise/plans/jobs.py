@@ -304,3 +304,41 @@ def cart_value_quantiles_approx(spark, feeds_dir):
 
 def distinct_buyers_by_month_approx(spark, feeds_dir):
     return a.distinct_buyers_by_month_approx(_model(spark, feeds_dir))
+
+
+# ---------------------------------------------------------------- sinks and the daily batch
+
+def export_tables(spark, feeds_dir):
+    """Export the model tables as CSV under the session's output folder and check the read-back."""
+    from cartwise.sources.export import export_tables as export
+    from cartwise.sources.location import new_run_id, output_root
+    out = f"{output_root(spark)}/export/run={new_run_id()}"
+    return export(spark, _model(spark, feeds_dir), out)
+
+
+def report_history(spark, feeds_dir):
+    """Append this run's quality report to the history; return this run's history rows."""
+    from pyspark.sql import functions as F
+
+    from cartwise.sources.history import append_report, read_history
+    from cartwise.sources.location import new_run_id, output_root
+    root, run_id = output_root(spark), new_run_id()
+    append_report(spark, quality_report(spark, feeds_dir), root, run_id)
+    return read_history(spark, root).filter(F.col("run_id") == run_id).select(
+        "run_id", F.col("check_no").cast("int"), "date_execution", "nombre_anomalies", "statut",
+        "criticite")
+
+
+def publish_tables(spark, feeds_dir):
+    """Publish the model as a new committed version after its constraints hold."""
+    from cartwise.sources.location import new_run_id, output_root
+    from cartwise.sources.publish import publish_tables as publish
+    m = _model(spark, feeds_dir)
+    return publish(spark, m, r.table_constraints(m), output_root(spark), new_run_id())
+
+
+def quality_run(spark, feeds_dir):
+    """The daily batch; returns the run's report rows."""
+    from cartwise.plans.run import quality_run as run
+    from cartwise.sources.location import output_root
+    return run(spark, feeds_dir, output_root(spark))
