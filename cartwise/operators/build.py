@@ -129,8 +129,21 @@ class Model:
         }[name]
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-distribute a scan that arrives in fewer partitions than the cluster has
+    cores (a small feed stored as one row group), so typing runs in parallel.
+
+    A large feed already has at least as many splits as cores and is left as it
+    is, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def build_model(feeds: Feeds) -> Model:
-    lines = build_cart_line(feeds.cart_line_feed)
+    lines = build_cart_line(spread(feeds.cart_line_feed, "line_pos"))
     return Model(
         client=build_client(feeds.shopper_feed),
         product=build_product(feeds.catalogue_internal, feeds.catalogue_external),

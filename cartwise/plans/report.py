@@ -102,31 +102,102 @@ def _wide_counts(df: DataFrame, mapping: dict[str, int]) -> DataFrame:
     return _counts(long, "rule", mapping, "n")
 
 
+def _table_counts(df: DataFrame, table: str, first: dict[str, int]) -> list[DataFrame]:
+    """Checks that need one table alone: null cells (one scan aggregate), and
+    surplus identical rows plus key violations from one grouping by all model
+    columns, regrouped by key (the second grouping reads the first's output)."""
+    cols = MODEL_COLUMNS[table]
+    key = PRIMARY_KEYS[table]
+    nulls = df.agg(q.null_cells(df, cols).alias("n")).select(
+        F.lit(first["nulls"]).alias("check_no"), F.col("n").alias("nombre_anomalies"))
+    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    dups = rows.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v")).select(
+        F.lit(first["duplicates"]).alias("check_no"), F.col("v").cast("long").alias("nombre_anomalies"))
+    keys = rows.groupBy(key).agg(F.sum("n").alias("n"))
+    pk = keys.agg((F.coalesce(F.sum(F.col("n") - 1), F.lit(0))
+                   + F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0))).alias("v")) \
+        .select(F.lit(first["key"]).alias("check_no"), F.col("v").cast("long").alias("nombre_anomalies"))
+    return [nulls, dups, pk]
+
+
 def check_counts(model: Model) -> DataFrame:
-    """(check_no, nombre_anomalies) for checks 1-28, one row each."""
-    tables = {t: i for i, t in enumerate(MODEL_TABLES)}
-    parts = [
-        _counts(q.missing_cells(model), "table_name", {t: 1 + i for t, i in tables.items()}, "null_cells"),
-        _counts(q.duplicate_count(model), "table_name", {t: 5 + i for t, i in tables.items()}, "surplus_rows"),
-        _counts(q.primary_key_violations(model), "table_name", {t: 9 + i for t, i in tables.items()},
-                "violations"),
-        _counts(q.foreign_key_orphans(model), "relation",
-                {q.relation_name(*fk): 13 + i for i, fk in enumerate(FOREIGN_KEYS)}, "orphans"),
-        _wide_counts(q.cart_conflict_counts(model.cart_line),
-                     {"multi_client": 16, "multi_date": 17, "multi_total": 21}),
-        _wide_counts(q.line_rule_counts(model.cart_line),
-                     {"invalid_quantity": 18, "invalid_unit_price": 19, "line_total_mismatch": 20}),
-        q.cart_total_mismatch(model.cart, model.cart_line).select(
-            F.lit(22).alias("check_no"), F.col("carts").alias("nombre_anomalies")),
-        _wide_counts(q.product_rule_counts(model.product),
-                     {"invalid_currency": 23, "invalid_source": 24,
-                      "source_currency_mismatch": 25, "invalid_catalogue_price": 26}),
-        q.catalogue_price_gap(model.cart_line, model.product).select(
-            F.lit(27).alias("check_no"), F.col("pairs").alias("nombre_anomalies")),
-        q.sale_before_price_date(model.cart_line, model.product).select(
-            F.lit(28).alias("check_no"), F.col("pairs").alias("nombre_anomalies")),
-    ]
-    return q.union_all(parts)
+    """(check_no, nombre_anomalies) for checks 1-28, one row each.
+
+    The line table, by far the largest, is read by one scan aggregate and
+    shuffled four times, each time after a map-side partial aggregate: by all
+    model columns (checks 8, 12), by cart (14, 16, 17, 21, 22), by product with
+    price and date (15, 27, 28) and, in the report, by cart and product (29).
+    """
+    lines, carts, products, clients = model.cart_line, model.cart, model.product, model.client
+    parts: list[DataFrame] = []
+    for i, t in enumerate(MODEL_TABLES):
+        parts += _table_counts(model.table(t), t, {"nulls": 1 + i, "duplicates": 5 + i, "key": 9 + i})
+
+    # Line rules fused into the same scan shape as check 4 (Catalyst keeps them apart
+    # only when the branches differ; these are separate count_if columns).
+    parts.append(_wide_counts(q.line_rule_counts(lines),
+                              {"invalid_quantity": 18, "invalid_unit_price": 19,
+                               "line_total_mismatch": 20}))
+
+    # One grouping of the lines by cart: consistency (16, 17, 21), totals (22)
+    # and the line-to-cart reference (14). The null cart forms its own group.
+    by_cart = lines.groupBy("cart_id").agg(
+        F.min("client_id").alias("c0"), F.max("client_id").alias("c1"),
+        F.min("date").alias("d0"), F.max("date").alias("d1"),
+        F.min("cart_price").alias("p0"), F.max("cart_price").alias("p1"),
+        q.money_sum("products_price").alias("computed"),
+        F.count(F.lit(1)).alias("n"))
+    known = by_cart.filter(F.col("cart_id").isNotNull())
+    parts.append(_wide_counts(known.agg(
+        F.count_if(F.coalesce(F.col("c0") != F.col("c1"), F.lit(False))).alias("multi_client"),
+        F.count_if(F.coalesce(F.col("d0") != F.col("d1"), F.lit(False))).alias("multi_date"),
+        F.count_if(F.coalesce(F.col("p0") != F.col("p1"), F.lit(False))).alias("multi_total")),
+        {"multi_client": 16, "multi_date": 17, "multi_total": 21}))
+    header_keys = carts.select(F.col("cart_id").alias("pk")).distinct()
+    parts.append(by_cart.join(header_keys, F.col("cart_id").eqNullSafe(F.col("pk")), "left_anti")
+                 .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("nombre_anomalies"))
+                 .select(F.lit(14).alias("check_no"), "nombre_anomalies"))
+    totals = known.select("cart_id", "computed")
+    declared = carts.select("cart_id", "cart_price").join(totals, "cart_id", "left")
+    computed = F.coalesce(F.col("computed"), F.lit(0).cast(q.MONEY)).cast("double")
+    parts.append(declared.agg(F.count_if(F.col("cart_id").isNull() | ~q.is_close("cart_price", computed))
+                              .cast("long").alias("nombre_anomalies"))
+                 .select(F.lit(22).alias("check_no"), "nombre_anomalies"))
+
+    # Cart headers to clients (13).
+    parts.append(q.orphan_count(carts, "client_id", clients, "client_id")
+                 .select(F.lit(13).alias("check_no"), F.col("orphans").alias("nombre_anomalies")))
+
+    # One grouping of the lines by (product, price, date): the line-to-product
+    # reference (15) and the two catalogue pairings (27, 28) multiply counts.
+    by_product = lines.groupBy(F.col("product_id").alias("pid"), F.col("price").alias("p"),
+                               F.col("date").alias("d")).agg(F.count(F.lit(1)).alias("nl"))
+    product_keys = products.select(F.col("product_id").alias("cid")).distinct()
+    parts.append(by_product.join(product_keys, F.col("pid").eqNullSafe(F.col("cid")), "left_anti")
+                 .agg(F.coalesce(F.sum("nl"), F.lit(0)).cast("long").alias("nombre_anomalies"))
+                 .select(F.lit(15).alias("check_no"), "nombre_anomalies"))
+    per_price = by_product.groupBy("pid", "p").agg(F.sum("nl").alias("nl"))
+    cat_price = q.internal_eur(products).groupBy(
+        F.col("product_id").alias("cid"), F.col("product_price_original").alias("cp")).agg(
+        F.count(F.lit(1)).alias("nc"))
+    parts.append(per_price.join(cat_price, F.col("pid").eqNullSafe(F.col("cid")))
+                 .agg(F.coalesce(F.sum(F.when(~q.is_close("p", "cp"), F.col("nl") * F.col("nc"))),
+                                 F.lit(0)).cast("long").alias("nombre_anomalies"))
+                 .select(F.lit(27).alias("check_no"), "nombre_anomalies"))
+    per_date = by_product.filter(F.col("d").isNotNull()).groupBy("pid", "d").agg(F.sum("nl").alias("nl"))
+    cat_date = products.filter(F.col("price_date").isNotNull()).groupBy(
+        F.col("product_id").alias("cid"), F.col("price_date").alias("cd")).agg(
+        F.count(F.lit(1)).alias("nc"))
+    parts.append(per_date.join(cat_date, F.col("pid").eqNullSafe(F.col("cid")) & (F.col("d") < F.col("cd")))
+                 .agg(F.coalesce(F.sum(F.col("nl") * F.col("nc")), F.lit(0)).cast("long")
+                      .alias("nombre_anomalies"))
+                 .select(F.lit(28).alias("check_no"), "nombre_anomalies"))
+
+    parts.append(_wide_counts(q.product_rule_counts(products),
+                              {"invalid_currency": 23, "invalid_source": 24,
+                               "source_currency_mismatch": 25, "invalid_catalogue_price": 26}))
+    return q.union_all([p.select(F.col("check_no").cast("int"),
+                                 F.col("nombre_anomalies").cast("long")) for p in parts])
 
 
 def quality_report(spark: SparkSession, model: Model, clock: str | None = None) -> DataFrame:

@@ -104,3 +104,30 @@ def test_hand_built_cart_table_checks(spark):
     missing = model.cart.filter(F.col("cart_id") != "CRT00002")
     m = type(model)(client=model.client, product=model.product, cart_line=model.cart_line, cart=missing)
     assert nonzero(m)[14] == 1
+
+
+def test_fused_report_counts_equal_rule_operators(spark, sf001):
+    """The report's fused aggregates give the same counts as the single rules."""
+    from cartwise.operators import quality as q
+    from cartwise.plans import jobs
+
+    m = jobs._model(spark, sf001)
+    got = counts(m)
+    want = {}
+    for df, col, base in ((q.missing_cells(m), "null_cells", 1), (q.duplicate_count(m), "surplus_rows", 5),
+                          (q.primary_key_violations(m), "violations", 9)):
+        for i, r in enumerate(df.collect()):
+            want[base + i] = r[col]
+    for i, r in enumerate(q.foreign_key_orphans(m).collect()):
+        want[13 + i] = r["orphans"]
+    c = q.cart_conflict_counts(m.cart_line).first()
+    want.update({16: c["multi_client"], 17: c["multi_date"], 21: c["multi_total"]})
+    lr = q.line_rule_counts(m.cart_line).first()
+    want.update({18: lr["invalid_quantity"], 19: lr["invalid_unit_price"], 20: lr["line_total_mismatch"]})
+    want[22] = q.cart_total_mismatch(m.cart, m.cart_line).first()["carts"]
+    pr = q.product_rule_counts(m.product).first()
+    want.update({23: pr["invalid_currency"], 24: pr["invalid_source"], 25: pr["source_currency_mismatch"],
+                 26: pr["invalid_catalogue_price"]})
+    want[27] = q.catalogue_price_gap(m.cart_line, m.product).first()["pairs"]
+    want[28] = q.sale_before_price_date(m.cart_line, m.product).first()["pairs"]
+    assert got == want
