@@ -132,11 +132,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the documents' columns, a row per copy, in shards of randomly ordered rows.
 
-    A cut document keeps its leading words and the text between them.
+    A cut document keeps its leading words and the white space after each.
     """
     drawn = mix_sources(docs, **options).withColumn("_copy", F.explode("copies"))
-    text = F.when(F.col("_copy.words") == F.col("size"), F.col("text")).otherwise(F.regexp_extract(
-        "text", F.concat(F.lit(r"^([\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), F.col("_copy.words"), F.lit("})")), 1))
+    start = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    text = F.when(F.col("_copy.words") == F.col("size"), F.col("text")).otherwise(
+        F.array_join(F.slice(start, F.lit(1), F.col("_copy.words").cast("int")), ""))
     return (drawn.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .repartition(F.col("_copy.shard")).sortWithinPartitions("_copy.shard", "_copy.place").select(*docs.columns))
 

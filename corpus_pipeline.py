@@ -20,14 +20,17 @@ from cartwise.llm.site_lines import drop_site_lines
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge_documents(docs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules.
+
+    The verdicts are staged with their rows: a filter on the verdict itself would be
+    pushed below the measures and repeat them.
+    """
+    return staged(judge_documents(docs).select(*docs.columns, F.col("kept").alias("_kept")), "judged").where("_kept").drop("_kept")
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without their source's boilerplate lines; those with nothing else go."""
-    cleaned = drop_site_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Documents without their source's boilerplate lines; one with nothing else is left empty."""
+    return drop_site_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def near_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
