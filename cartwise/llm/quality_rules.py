@@ -29,12 +29,15 @@ def _without(text: Column, chars: str) -> Column:
     return F.length(text) - F.length(F.translate(text, chars, ""))
 
 
-def with_classes(docs: DataFrame) -> DataFrame:
-    """Add ``n_symbols`` and ``_classes``: counts of symbols, digits, marks, capitals and other word characters."""
+def with_classes(docs: DataFrame, word_chars: Column | None = None) -> DataFrame:
+    """Add ``n_symbols`` and ``_classes``: counts of symbols, digits, marks, capitals and other word characters.
+
+    ``word_chars`` saves a pass over the text where all word characters are counted already.
+    """
+    if word_chars is None:
+        word_chars = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), GAP, ""))
     out = docs.withColumns({
-        "_rare": F.regexp_replace(F.coalesce("text", F.lit("")), r"[\p{Ll}\s]+", ""),
-        "_plain": F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", "")),
-    })
+        "_rare": F.regexp_replace(F.coalesce("text", F.lit("")), r"[\p{Ll}\s]+", ""), "_plain": word_chars})
     out = out.withColumns({
         "n_symbols": _without(F.col("_rare"), SYMBOLS).cast("long"),
         "_digits": _without(F.col("_rare"), DIGITS),
@@ -121,7 +124,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     # The references are a few rows per language; staging lets Spark see their size and choose the join by it.
     references = staged(language_references(docs), "language-references")
-    measured = with_repeats(with_words(with_classes(docs))).withColumn("_lang", F.coalesce("lang", F.lit("")))
+    measured = with_repeats(with_classes(with_words(docs), F.col("word_chars"))).withColumn("_lang", F.coalesce("lang", F.lit("")))
     out = measured.join(references, "_lang", "left")
     out = out.withColumn("_counts", F.transform(
         "_common", lambda w: (F.size("_words") - F.size(F.array_remove("_words", w))).cast("double")))
