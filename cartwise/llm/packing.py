@@ -41,8 +41,8 @@ def piece_lengths(capacity: int, fine: int = 16) -> np.ndarray:
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
-    Only for tokenizers that never join characters across a blank or a line feed, so
-    that a text's ids are those of its words, one after another.
+    Only for tokenizers that fold case and never join characters across a blank or a
+    line feed, or letters and marks, so that a text's ids are those of its words.
     """
 
     def __init__(self, path: str) -> None:
@@ -51,6 +51,16 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode words that aren't known yet; a word of letters shares its ids with its other case, and before a comma or full stop."""
+        split = {word: (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "") for word in new}
+        split = {word: (stem.lower() if stem.isascii() and stem.isalpha() else stem, end) for word, (stem, end) in split.items()}
+        todo = list({part for pair in split.values() for part in pair}.difference(self.known))
+        for part, found in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, end) in split.items():
+            self.known[word] = self.known[stem] + self.known[end]
+
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         for text in texts:
@@ -58,8 +68,7 @@ class WordTokenizer:
             new = list(set(parts).difference(self.known))
             if len(self.known) + len(new) > REMEMBERED:
                 self.known, new = {}, list(set(parts))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self._learn(new)
             yield b"".join(map(self.known.__getitem__, parts))
 
 
