@@ -45,15 +45,27 @@ def round_money(c: Column | str, places: int = 2) -> Column:
     return F.round(_col(c), places).cast("double")
 
 
+def _ratio(part: Column, whole: Column, factor: int, places: int) -> Column:
+    """``factor * part / whole`` rounded once, half away from zero; null when ``whole`` is.
+
+    Exact for amounts under 1e18, by quotient and remainder; larger ones divide as doubles.
+    """
+    scale = factor * 10 ** places
+    a = part.try_cast("decimal(28,10)") * F.lit(scale).cast(f"decimal({len(str(scale))},0)")
+    b = whole.try_cast("decimal(28,10)")
+    rest = a % b
+    away = F.when(2 * F.abs(rest) >= F.abs(b), F.signum(a) * F.signum(b)).otherwise(0.0)
+    exact = (((a - rest) / b).cast("double") + away) / 10 ** places
+    return F.coalesce(exact, F.round(factor * part.cast("double") / whole.cast("double"), places))
+
+
 def exact_mean(total: Column | str, n: Column | str, places: int = 2) -> Column:
     """``total / n`` rounded half away from zero; null when ``n`` is 0 or null."""
     total, n = _col(total), _col(n)
-    q = total.cast(MONEY) / F.when(n > 0, n).cast("decimal(20,0)")
-    return F.round(q, places).cast("double")
+    return _ratio(total, F.when(n > 0, n), 1, places)
 
 
 def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """``100 * part / whole`` rounded half away from zero; null when whole is 0 or null."""
     part, whole = _col(part), _col(whole)
-    q = (part.cast(MONEY) * F.lit(100)) / F.when(whole != 0, whole).cast(MONEY)
-    return F.round(q, places).cast("double")
+    return _ratio(part, F.when(whole != 0, whole), 100, places)

@@ -101,14 +101,10 @@ def first_line_header() -> F.Column:
 
 def build_cart(cart_lines: DataFrame) -> DataFrame:
     """PANIER: one header per cart_id (null cart_id included as one group)."""
-    h = cart_lines.groupBy("cart_id").agg(first_line_header().alias("h"))
-    return h.select(
-        "cart_id",
-        F.col("h.first_line_pos").alias("first_line_pos"),
-        F.col("h.date").alias("date"),
-        F.col("h.cart_price").alias("cart_price"),
-        F.col("h.client_id").alias("client_id"),
-    )
+    # One aggregate per column: unused ones are pruned, and the rest can be hashed.
+    first = lambda c: F.min_by(c, "line_pos").alias(c)
+    return cart_lines.groupBy("cart_id").agg(
+        F.min("line_pos").alias("first_line_pos"), first("date"), first("cart_price"), first("client_id"))
 
 
 @dataclass(frozen=True)
@@ -129,21 +125,8 @@ class Model:
         }[name]
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-distribute a scan that arrives in fewer partitions than the cluster has
-    cores (a small feed stored as one row group), so typing runs in parallel.
-
-    A large feed already has at least as many splits as cores and is left as it
-    is, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def build_model(feeds: Feeds) -> Model:
-    lines = build_cart_line(spread(feeds.cart_line_feed, "line_pos"))
+    lines = build_cart_line(feeds.cart_line_feed)
     return Model(
         client=build_client(feeds.shopper_feed),
         product=build_product(feeds.catalogue_internal, feeds.catalogue_external),

@@ -96,11 +96,11 @@ def cart_size_stats(cart_lines: DataFrame) -> DataFrame:
         _zero(F.sum(F.when(F.col("x") > 1, F.col("w")))).alias("multi_product_carts"),
         F.percentile(F.col("x"), [0.25, 0.5, 0.75], F.col("w")).alias("q"))
     n = F.col("carts").cast("decimal(38,0)")
-    var = (n * F.col("sxx") - F.col("sx") * F.col("sx")) / (n * (n - 1))
+    var = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double") / (n * (n - 1)).cast("double")
     return g.select(
         "carts",
         F.round(F.col("sx") / F.when(n > 0, n), 6).cast("double").alias("mean"),
-        F.when(n > 1, F.round(F.sqrt(var.cast("double")), 6)).alias("stddev"),
+        F.when(n > 1, F.round(F.sqrt(var), 6)).alias("stddev"),
         F.col("min").cast("long").alias("min"),
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"),
         F.col("max").cast("long").alias("max"), "multi_product_carts")

@@ -25,6 +25,7 @@ from cartwise.model import (
 )
 from cartwise.operators.build import Model
 from cartwise.operators.joins import salted_join
+from cartwise.sources.location import new_run_id, output_root
 from cartwise.sources.feeds import Feeds
 
 
@@ -337,19 +338,21 @@ class RepeatedCatalogueKeyError(ValueError):
     """A catalogue lookup needs one PRODUIT row per product id."""
 
 
-def assert_unique_products(products: DataFrame, shown: int = 10) -> None:
-    """Fail naming (up to ``shown``) product ids that occur in more than one row.
+def assert_unique_products(products: DataFrame) -> None:
+    """Fail if product ids occur in more than one row.
 
-    Only the first ``shown + 1`` keys reach the driver.
+    The error gives their number and the table under the output folder that lists them
+    all, with their row counts; the keys themselves never reach the driver.
     """
     repeated = (products.filter(F.col("product_id").isNotNull())
                 .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") > 1))
-    keys = [r["product_id"] for r in repeated.orderBy("product_id").limit(shown + 1).collect()]
-    if keys:
-        more = " and more" if len(keys) > shown else ""
-        raise RepeatedCatalogueKeyError(
-            "product_id repeated in PRODUIT: " + ", ".join(keys[:shown]) + more)
+    if repeated.isEmpty():
+        return
+    path = f"{output_root(products.sparkSession)}/repeated_products/{new_run_id()}"
+    repeated.write.parquet(path)
+    n = products.sparkSession.read.parquet(path).count()
+    raise RepeatedCatalogueKeyError(f"{n} values of product_id are repeated in PRODUIT; {path} lists them")
 
 
 def catalogue_price_delta(cart_lines: DataFrame, products: DataFrame,

@@ -22,11 +22,16 @@ _CSV_OPTIONS = {
 
 
 def plain_decimal(c: F.Column) -> F.Column:
-    """A double as plain decimal text (no exponent), trailing zeros removed."""
-    d = c.try_cast("decimal(38,12)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(d, r"0+\z", ""), r"\.\z", "")
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(d.isNull(), c.cast("string")) \
-        .otherwise(stripped)
+    """A double's shortest exact digits as plain text: no exponent, no trailing zeros, none lost."""
+    text = c.cast("string")
+    part = lambda k: F.regexp_extract(text, r"^(-?)(\d+)(?:\.(\d+))?(?:E(-?\d+))?$", k)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
+    at = F.greatest(point, F.lit(1))
+    plain = F.concat(part(1), F.regexp_replace(F.substring(padded, F.lit(1), at), r"^0+(?=\d)", ""), F.lit("."),
+                     F.substring(padded, at + 1, F.length(padded)))
+    return F.when(text.rlike(r"\d"), F.regexp_replace(plain, r"\.?0*$", "")).otherwise(text)
 
 
 def _as_csv_columns(df: DataFrame, table: str) -> DataFrame:

@@ -62,5 +62,9 @@ def test_plans_run_no_python_per_row(spark, sf001):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = jobs.invalid_quantity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    # Only the quantity and the position that spreads the lines over the cores.
-    assert "ReadSchema: struct<amount:string,line_pos:bigint>" in plan
+    assert "ReadSchema: struct<amount:string>" in plan
+
+
+def test_daily_sales_hashes_its_carts(spark, sf001):
+    plan = jobs.daily_sales(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "client_id" not in plan.split("ReadSchema:")[1].split(">")[0]

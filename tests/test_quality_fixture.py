@@ -26,7 +26,7 @@ def test_clean_fixture_passes_with_one_warning(spark):
     assert [r["check_no"] for r in rows] == list(range(1, 30))
     assert {r["check_no"]: r["nombre_anomalies"] for r in rows if r["nombre_anomalies"]} == {28: 1}
     assert rows[27]["statut"] == "AVERTISSEMENT"
-    assert rows[28]["commentaire"].startswith("1 couples répétés et 2 lignes")
+    assert rows[28]["commentaire"].startswith("1 couples panier-produit figurent sur plusieurs lignes, 2 lignes")
     assert {r["date_execution"] for r in rows} == {"2026-07-29 10:43:21"}
     gate = quality_gate(report).first()
     assert gate["status"] == "SUCCÈS" and gate["blocking_checks"] == 0 and gate["blocking_list"] == []
