@@ -90,7 +90,7 @@ def _found(docs: DataFrame, unit: str, window: int, anchor: int, step: int) -> D
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slices(batch, "text"):
+            for some in slices(batch, "text", 1 << 20):
                 row, low, high, text, core = stretches(*symbols(some["text"], unit), window, anchor, step)
                 if ranged:
                     spans = sorted((i << 40 | r["low"], i << 40 | r["high"], r["doc"], r["weight"], r["asked"])
