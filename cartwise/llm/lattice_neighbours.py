@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.hashing import mix
-from cartwise.llm.shared import staged
+from cartwise.llm.shared import in_blocks, runs, staged
 
 LEAST_COSINE = 0.9
 TABLES, PROBES = 6, 2
@@ -129,27 +129,14 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     placed = staged(distinct.mapInPandas(place, f"embedding {kind}, vec_id long, copies long, cells array<long>"), "cells")
     big = staged(placed.select(F.explode("cells").alias("big")).groupBy("big").count().where(F.col("count") > BLOCK), "big-cells")
     rows = placed.withColumn("cell", F.explode("cells")).join(big, F.col("cell") == F.col("big"), "left")
-    blocks = F.ceil(F.coalesce("count", F.lit(1)) / BLOCK).cast("int")
-    rows = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cell", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "vec_id",
-        "copies", "embedding", "cells")
+    rows = in_blocks(rows, ["cell"], F.coalesce("count", F.lit(1)), "vec_id", BLOCK).select(
+        "cell", "left", "right", "block", "vec_id", "copies", "embedding", "cells")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, rest = ["cell", "left", "right"], None
-        for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            marks = frame[keys].to_numpy()
-            cuts = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(1)) + 1).tolist()]
-            found = [_compare(frame.iloc[a:b], least) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
-            rest = frame.iloc[cuts[-1]:]
-            if found:
-                yield pd.concat(found)
-        if rest is not None and len(rest) > 1:
-            yield _compare(rest, least)
-
-    keys = ["cell", "left", "right"]
-    found = staged(rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long, links long"), "vector-links")
+        for some in runs(frames, ["cell", "left", "right"]):
+            yield _compare(some, least)
+
+    found = staged(rows.mapInPandas(compare, "a long, b long, links long"), "vector-links")
     heads = connected_components(found.select("a", "b")).withColumnRenamed("node", "a")
     totals = distinct.select(F.col("vec_id").alias("a"), "copies", F.col("embedding").alias("same")).join(
         found.groupBy("a").agg(F.sum("links").alias("links")), "a", "left").join(heads, "a", "left")

@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash signatures, banding and connected components.
 
 Signatures are the minima of many universal hash functions over a document's word
-shingles. Documents that agree in a band of minima are candidates. A link counts
-only after a check of the two full shingle sets. Components come from alternating
-large-star and small-star steps.
+shingles. Documents that agree in a band of minima are candidates, unless the rest of
+their signatures differs too much. A link counts only after a check of the two full
+shingle sets. Components come from alternating large-star and small-star steps.
 """
 
 from __future__ import annotations
@@ -11,18 +11,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.hashing import LOWER, mix, slices, utf8, word_bounds, word_hashes
-from cartwise.llm.shared import staged
+from cartwise.llm.shared import by_pair, in_blocks, runs, staged
 
 SHINGLE = 5
 #: 28 bands of 4 minima miss a pair of similarity 0.8 once in two million times.
 BANDS, ROWS = 28, 4
 PERCENT = 80
+#: Standard deviations that a signature may show less agreement than a pair at the limit has on average.
+#: At 0.8 that asks for 66 of 112 minima; a pair misses it about once in two million times, like the bands.
+DEVIATIONS = 5.5
+#: Documents of a band compared in one go; larger groups are split into blocks of about this size.
+BLOCK = 256
 _RNG = np.random.default_rng(7)
 FACTORS = _RNG.integers(1 << 62, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
@@ -47,7 +53,10 @@ def shingle_sets(batch: pa.RecordBatch, column: str, width: int) -> Iterator[np.
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: ``n_shingles``, a 128-bit key of its set (k1, k2) and a key for each band."""
+    """Per document: ``n_shingles``, a 128-bit key of its set (k1, k2) and its bands.
+
+    A band is four minima of 16 bits each, so the bands together are the signature.
+    """
     fields = "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>"
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("k1", pa.int64()), ("k2", pa.int64()),
                         ("bands", pa.list_(pa.int64()))])
@@ -67,10 +76,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                     for at in range(0, len(values), 4096):
                         some = values[at:at + 4096]
                         least = np.minimum(least, (FACTORS[:, None] * some + SHIFTS[:, None]).min(1))
-                    band = np.arange(BANDS, dtype=np.uint64)
-                    for k in range(ROWS):
-                        band = mix(band * np.uint64(31) + (least[k::ROWS] >> np.uint64(16)))
-                    out[3].append(band.view(np.int64))
+                    out[3].append((least >> np.uint64(16)).astype(np.uint16).view(np.int64))
                 yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), *map(pa.array, out[:3]),
                                                   pa.array(out[3], pa.list_(pa.int64()))], schema=schema)
 
@@ -88,20 +94,70 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                 close = []
                 for x, y in zip(shingle_sets(part, "left", width), shingle_sets(part, "right", width)):
                     shared = len(np.intersect1d(x, y, assume_unique=True))
-                    close.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                    close.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     return both.mapInArrow(check, "a long, b long")
 
 
+def likely_pairs(group: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs in different components whose signatures agree enough, each in the first band they share only."""
+    band, left, right = group[["band", "left", "right"]].iloc[0]
+    bands = np.array(group["bands"].tolist(), np.int64)
+    minima, block, component = bands.view(np.uint16), group["block"].to_numpy(), group["component"].to_numpy()
+    share, n = percent / 100, BANDS * ROWS
+    least = n * share - DEVIATIONS * (n * share * (1 - share)) ** 0.5
+    found = [np.zeros((2, 0), np.int64)]
+    for i in range(len(group) - 1):
+        j = i + 1 + np.flatnonzero((component[i + 1:] != component[i]) & ((left == right) | (block[i + 1:] != block[i])))
+        j = j[(minima[j] == minima[i]).sum(1) >= least]
+        j = j[(bands[j] == bands[i]).argmax(1) == band]
+        found.append(np.stack([np.full(len(j), i), j]))
+    return tuple(np.concatenate(found, 1))
+
+
+def links_between(shared: DataFrame, components: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents that share a band but not yet a component.
+
+    Signatures are compared first, in blocks. Only documents with a likely partner are
+    then joined with their texts and compared in full; no pair is ever written but a link.
+    """
+    group = ["band", "key"]
+    placed = shared.join(components, shared["rep"] == components["node"], "left").select(
+        "rep", *group, F.coalesce("component", "rep").alias("component"))
+    mixed = placed.groupBy(*group).agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(mixed.where("low < high").drop("low", "high"), group).join(signed, "rep")
+    rows = in_blocks(placed, group, F.col("n"), "rep", BLOCK).drop("n")
+    keys = [*group, "left", "right"]
+
+    def likely(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in runs(frames, keys):
+            yield some.iloc[np.unique(np.concatenate(likely_pairs(some, percent)))]
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in runs(frames, keys):
+            texts = pa.RecordBatch.from_arrays([pa.array(some["text"], pa.large_string())], ["text"])
+            sets, ids = list(shingle_sets(texts, "text", width)), some["rep"].to_numpy()
+            links = []
+            for i, j in zip(*likely_pairs(some, percent)):
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if both and 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                    links.append((ids[i], ids[j]))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    near = staged(rows.mapInPandas(likely, rows.schema), "likely")
+    texts = docs.select(F.col("doc_id").alias("rep"), "text")
+    return by_pair(near.join(texts, "rep"), group).mapInPandas(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The near-duplicate component of every document.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``n_shingles``, ``component_id``
     (smallest doc_id reachable over links) and ``kept`` (whether that is the document
     itself). Equal shingle sets are one node, so thousands of copies cost no pairs.
-    Each node is first compared with the smallest node of each of its bands; what then
-    stays apart from others of a band is compared with all of those. Texts without
+    Each node is first compared with the smallest node of each of its bands; nodes of a
+    band that are then in different components are compared with each other. Texts without
     words link with nothing; rows without a doc_id get their set's size, no component,
     and are kept; rows that share a doc_id share its component; an empty table gives an
     empty one.
@@ -117,20 +173,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(shared.select("rep").distinct(), "rep", "left_semi")
     links = staged(verified(first, texts, width, percent), "star-links")
 
-    # Members of a band that the first comparison left in different components.
-    joined = connected_components(links)
-    placed = shared.join(joined, shared["rep"] == joined["node"], "left").select(
-        "rep", "band", "key", "lead", F.coalesce("component", "rep").alias("component"))
-    heads = placed.where("rep = lead").select("band", "key", F.col("component").alias("head"))
-    placed = placed.join(heads, ["band", "key"])
-    apart = placed.where("component <> head").select("band", "key", F.col("rep").alias("a"), F.col("component").alias("own"))
-    others = placed.where("rep <> lead").join(apart, ["band", "key"]).where(
-        (F.col("component") != F.col("own")) & ((F.col("component") == F.col("head")) | (F.col("rep") < F.col("a"))))
-    tried = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    second = others.select(F.greatest("a", "rep").alias("a"), F.least("a", "rep").alias("b")).distinct().join(
-        tried, ["a", "b"], "left_anti")
-    more = verified(second, texts, width, percent)
-
+    more = links_between(shared, connected_components(links), members.where("doc_id = rep").select("rep", "bands").distinct(),
+                         docs, width, percent)
     found = connected_components(links.union(more).union(copies))
     return signed.join(found, signed["doc_id"] == found["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(

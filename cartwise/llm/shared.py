@@ -1,10 +1,13 @@
-"""Helpers shared by the corpus operators: word splitting and tables staged in the cluster's shared folder."""
+"""Helpers shared by the corpus operators: word splitting, tables staged in the shared folder and groups compared in blocks."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +48,35 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_blocks(rows: DataFrame, group: list[str], count: Column, node: str, size: int) -> DataFrame:
+    """Deal each group's rows into blocks of about ``size``, so that no task needs a large group whole.
+
+    ``count`` is the size of a row's group. A row appears once for every block of its
+    group, with the pair of blocks (``left``, ``right``) to compare and its own ``block``.
+    The rows come out sorted by group and pair, each pair in one task.
+    """
+    blocks = F.ceil(count / size).cast("int")
+    rows = rows.withColumn("_blocks", blocks).withColumn("block", F.pmod(F.xxhash64(node), "_blocks").cast("int"))
+    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    rows = rows.withColumns({"left": F.least("block", "_other"), "right": F.greatest("block", "_other")}).drop("_blocks", "_other")
+    return by_pair(rows, group)
+
+
+def by_pair(rows: DataFrame, group: list[str]) -> DataFrame:
+    """The rows of each group and pair of blocks next to each other in one task."""
+    return rows.repartition(*group, "left", "right").sortWithinPartitions(*group, "left", "right")
+
+
+def runs(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The runs of rows with equal integer keys, however the frames cut them; single rows are left out."""
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        marks = frame[keys].to_numpy()
+        cuts = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(1)) + 1).tolist()]
+        yield from (frame.iloc[a:b] for a, b in zip(cuts, cuts[1:]) if b - a > 1)
+        rest = frame.iloc[cuts[-1]:]
+    if rest is not None and len(rest) > 1:
+        yield rest
