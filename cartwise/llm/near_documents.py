@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.hashing import LOWER, mix, slices, utf8, word_bounds, word_hashes
-from cartwise.llm.shared import by_pair, in_blocks, runs, staged
+from cartwise.llm.shared import by_pair, runs, staged
 
 SHINGLE = 5
 #: 28 bands of 4 minima miss a pair of similarity 0.8 once in two million times.
@@ -28,7 +28,7 @@ PERCENT = 80
 #: At 0.8 that asks for 66 of 112 minima; a pair misses it about once in two million times, like the bands.
 DEVIATIONS = 5.5
 #: Documents of a band compared in one go; larger groups are split into blocks of about this size.
-BLOCK = 256
+BLOCK = 512
 _RNG = np.random.default_rng(7)
 FACTORS = _RNG.integers(1 << 62, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
@@ -100,16 +100,19 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return both.mapInArrow(check, "a long, b long")
 
 
-def likely_pairs(group: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of pairs in different components whose signatures agree enough, each in the first band they share only."""
-    band, left, right = group[["band", "left", "right"]].iloc[0]
-    bands = np.array(group["bands"].tolist(), np.int64)
-    minima, block, component = bands.view(np.uint16), group["block"].to_numpy(), group["component"].to_numpy()
+def likely_pairs(cell: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of a cell's guests and hosts in different components whose signatures agree enough.
+
+    A pair counts only in the first band it shares, and two guests only in one of the cells where they meet.
+    """
+    band, left, right = cell[["band", "left", "right"]].iloc[0]
+    bands = np.array(cell["bands"].tolist(), np.int64)
+    minima, component, rep, guest = bands.view(np.uint16), *(cell[c].to_numpy() for c in ("component", "rep", "guest"))
     share, n = percent / 100, BANDS * ROWS
     least = n * share - DEVIATIONS * (n * share * (1 - share)) ** 0.5
-    found = [np.zeros((2, 0), np.int64)]
-    for i in range(len(group) - 1):
-        j = i + 1 + np.flatnonzero((component[i + 1:] != component[i]) & ((left == right) | (block[i + 1:] != block[i])))
+    hosts, found = np.flatnonzero(cell["host"].to_numpy() == left), [np.zeros((2, 0), np.int64)]
+    for i in np.flatnonzero(guest == right):
+        j = hosts[(component[hosts] != component[i]) & ((guest[hosts] < 0) | (rep[hosts] > rep[i]))]
         j = j[(minima[j] == minima[i]).sum(1) >= least]
         j = j[(bands[j] == bands[i]).argmax(1) == band]
         found.append(np.stack([np.full(len(j), i), j]))
@@ -119,15 +122,29 @@ def likely_pairs(group: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndar
 def links_between(shared: DataFrame, components: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents that share a band but not yet a component.
 
-    Signatures are compared first, in blocks. Only documents with a likely partner are
-    then joined with their texts and compared in full; no pair is ever written but a link.
+    In each band, the documents outside the largest component are guests: they visit all
+    others. Hosts and guests are dealt into blocks, and a cell compares one block of each,
+    so a few guests of a large group don't multiply it. Signatures are compared first.
+    Only documents with a likely partner are then joined with their texts and compared in
+    full; no pair is ever written but a link.
     """
     group = ["band", "key"]
     placed = shared.join(components, shared["rep"] == components["node"], "left").select(
         "rep", *group, F.coalesce("component", "rep").alias("component"))
-    mixed = placed.groupBy(*group).agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(mixed.where("low < high").drop("low", "high"), group).join(signed, "rep")
-    rows = in_blocks(placed, group, F.col("n"), "rep", BLOCK).drop("n")
+    sizes = placed.groupBy(*group, "component").agg(F.count("*").alias("n")).groupBy(*group).agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where(F.col("n") > F.col("main.n"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    dealt = placed.join(sizes, group).withColumns({"hosts": blocks(F.col("n")), "guests": blocks(F.col("n") - F.col("main.n"))})
+    number = F.xxhash64("rep")
+    dealt = dealt.withColumns({"host": F.pmod(number, "hosts").cast("int"), "guest": F.when(
+        F.col("component") == F.col("main.component"), -1).otherwise(F.pmod(number, "guests")).cast("int")})
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    cell = lambda left, right: F.struct(left.alias("left"), right.alias("right"))
+    as_host = F.transform(upto("guests"), lambda g: cell(F.col("host"), g))
+    as_guest = F.when(F.col("guest") < 0, F.array().cast("array<struct<left:int,right:int>>")).otherwise(
+        F.transform(upto("hosts"), lambda h: cell(h, F.col("guest"))))
+    dealt = dealt.select("rep", "component", *group, "host", "guest", F.inline(F.array_union(as_host, as_guest)))
+    rows = by_pair(dealt.join(signed, "rep"), group)
     keys = [*group, "left", "right"]
 
     def likely(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

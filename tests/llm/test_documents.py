@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.llm import near_documents
 from cartwise.llm.mixing import mix_sources, mixed_documents
 from cartwise.llm.near_documents import near_duplicates
 from cartwise.llm.packing import pack_documents
@@ -65,22 +66,43 @@ def test_text_unlike_its_language_is_dropped(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+def check_components(docs, rows):
+    """Compare the near-duplicate components over two-word shingles with those of all pairs."""
     sets = {}
     for doc, text, *_ in rows:
         words = split(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc] = {tuple(words[i:i + 2]) for i in range(len(words) - 1)} or ({tuple(words)} if words else set())
     ids = sorted(i for i in sets if i is not None)
-    head = {i: i for i in ids}
-    for _ in ids:
-        for a in ids:
-            for b in ids:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    head[a] = head[b] = min(head[a], head[b])
-        if all(head[head[i]] == head[i] for i in ids):
-            break
+    links = [(a, b) for a in ids for b in ids if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    head, before = {i: i for i in ids}, None
+    while head != before:
+        before = dict(head)
+        for a, b in links:
+            head[a] = head[b] = min(head[a], head[b])
     found = {r["doc_id"]: r for r in near_duplicates(docs, width=2).collect()}
     assert {i: (found[i]["n_shingles"], found[i]["component_id"]) for i in ids} == {i: (len(sets[i]), head[i]) for i in ids}
+    return head
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
+    check_components(docs, rows)
+
+
+@pytest.mark.parametrize("block", [3, 512])
+def test_chains_of_near_duplicates_are_found_across_blocks(spark, monkeypatch, block):
+    """Three chains whose neighbours are alike but whose ends aren't, next to edits that are too far from all."""
+    monkeypatch.setattr(near_documents, "BLOCK", block)
+    rng, texts = random.Random(5), []
+    for chain in range(3):
+        words = [f"w{i}" for i in range(120)]
+        for step in range(12):
+            words[9 * step:9 * step + 9] = [f"c{chain}s{step}n{i}" for i in range(9)]
+            texts.append(" ".join(words))
+        texts += [" ".join(f"x{chain}{e}{i}" if i % 9 == e else f"w{i}" for i in range(120)) for e in range(8)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    head = check_components(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+    assert max(Counter(head.values()).values()) >= 12
 
 
 def test_phrases_of_earlier_documents_go(docs, rows):
