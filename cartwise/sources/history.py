@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.sources.location import is_missing
+
 
 def history_dir(root: str) -> str:
     return f"{root.rstrip('/')}/report_history"
@@ -31,7 +33,9 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     try:
         rows = spark.read.parquet(f"{base}/rows/run=*")
         commits = spark.read.parquet(f"{base}/commits/run=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame(
             [], "check_no int, date_execution string, controle string, categorie string, "
                 "nombre_anomalies bigint, statut string, criticite string, commentaire string, "

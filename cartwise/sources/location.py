@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "cartwise.output.dir"
@@ -26,6 +27,11 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet, not because it can't be read."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_run_id(now: datetime | None = None) -> str:
     """A run identifier that sorts by start time and is unique even within one second."""
     now = now or datetime.now()

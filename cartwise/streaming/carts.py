@@ -11,13 +11,16 @@ Each micro-batch is merged into versioned snapshots of two tables:
   the old header's contribution is subtracted and the new one added, so late
   lines update past days and no day is ever closed.
 
-Snapshot ``version=<batch id>`` becomes visible when its commit marker is
-written; a batch whose version is already committed is skipped, so a restart
-after a crash never counts a batch twice.
+Each batch is merged into the newest snapshot and gives the next one, which becomes
+visible when its commit marker is written. A batch that comes again after a crash
+changes nothing, and a stream with a new checkpoint goes on from the carts there are.
+One stream at a time may write to a cart table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwise.functions.numeric import MONEY, round_money
 from cartwise.operators.build import CART_COLUMNS, build_cart, build_cart_line
+from cartwise.sources.location import is_missing
 from cartwise.streaming.ingest import cart_line_stream
 
 CART_SCHEMA = "cart_id string, first_line_pos bigint, date date, cart_price double, client_id string"
@@ -66,47 +70,49 @@ class CartState:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _dir(self, version: int) -> str:
-        return f"{self.root}/version={version:012d}"
+    def _dir(self, version: str) -> str:
+        return f"{self.root}/version={version}"
 
-    def committed(self) -> list[int]:
+    def committed(self) -> list[str]:
         try:
             rows = self.spark.read.text(f"{self.root}/version=*/{_MARKER}").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(int(r["value"]) for r in rows)
+        except AnalysisException as error:
+            if is_missing(error):
+                return []
+            raise
+        return sorted(r["value"] for r in rows)
 
-    def latest(self) -> int | None:
+    def latest(self) -> str | None:
         versions = self.committed()
         return versions[-1] if versions else None
 
-    def carts(self, version: int | None = None) -> DataFrame:
+    def carts(self, version: str | None = None) -> DataFrame:
         version = self.latest() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], CART_SCHEMA)
         return self.spark.read.parquet(f"{self._dir(version)}/carts")
 
-    def daily_state(self, version: int | None = None) -> DataFrame:
+    def daily_state(self, version: str | None = None) -> DataFrame:
         version = self.latest() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], DAILY_SCHEMA)
         return self.spark.read.parquet(f"{self._dir(version)}/daily")
 
-    def daily_sales(self, version: int | None = None) -> DataFrame:
+    def daily_sales(self, version: str | None = None) -> DataFrame:
         """Carts and revenue per day with sales, revenue rounded half away from zero."""
         return self.daily_state(version).select(
             "date", "nombre_paniers", round_money("s").alias("chiffre_affaires"))
 
-    def apply_batch(self, batch_lines: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch_lines: DataFrame) -> None:
         """Merge one micro-batch of typed lines into new snapshots (idempotent)."""
-        done = self.committed()
-        if batch_id in done:
-            return
-        previous = max((v for v in done if v < batch_id), default=None)
+        previous = self.latest()
         carts = self.carts(previous)
         daily = self.daily_state(previous)
-        out = self._dir(batch_id)
-        merge_cart_headers(carts, batch_lines).write.mode("overwrite").parquet(f"{out}/carts")
+        number = int(previous.split("-")[0]) + 1 if previous else 0
+        # A name of its own: what an interrupted attempt left behind is never touched or read.
+        version = f"{number:012d}-{uuid.uuid4().hex}"
+        out = self._dir(version)
+        merge_cart_headers(carts, batch_lines).write.parquet(f"{out}/carts")
         merged = self.spark.read.parquet(f"{out}/carts")
         # Carts whose header this batch changes (new carts included): compared
         # null-safely on every column against the previous snapshot.
@@ -114,9 +120,8 @@ class CartState:
         changed_new = merged.join(carts, same, "left_anti")
         keys = changed_new.select(F.col("cart_id").alias("k"))
         changed_old = carts.join(keys, carts["cart_id"].eqNullSafe(keys["k"]), "left_semi")
-        merge_daily(daily, changed_old, changed_new).write.mode("overwrite").parquet(f"{out}/daily")
-        self.spark.createDataFrame([(str(batch_id),)], "value string").write.mode("overwrite") \
-            .text(f"{out}/{_MARKER}")
+        merge_daily(daily, changed_old, changed_new).write.parquet(f"{out}/daily")
+        self.spark.createDataFrame([(version,)], "value string").write.text(f"{out}/{_MARKER}")
 
 
 def start_cart_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
@@ -126,6 +131,6 @@ def start_cart_stream(spark: SparkSession, landing_dir: str, state_root: str, ch
     state = CartState(spark, state_root)
     lines = build_cart_line(cart_line_stream(spark, landing_dir, max_files_per_trigger))
     writer = (lines.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: state.apply_batch(df, batch_id)))
+              .foreachBatch(lambda df, _: state.apply_batch(df)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
