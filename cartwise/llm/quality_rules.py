@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartwise.llm.shared import GAP, staged, words
+from cartwise.llm.shared import staged, words
 
 SYMBOLS = "#*$%&|<>"
 DIGITS = "0123456789"
@@ -29,13 +29,8 @@ def _without(text: Column, chars: str) -> Column:
     return F.length(text) - F.length(F.translate(text, chars, ""))
 
 
-def with_classes(docs: DataFrame, word_chars: Column | None = None) -> DataFrame:
-    """Add ``n_symbols`` and ``_classes``: counts of symbols, digits, marks, capitals and other word characters.
-
-    ``word_chars`` saves a pass over the text where all word characters are counted already.
-    """
-    if word_chars is None:
-        word_chars = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), GAP, ""))
+def with_classes(docs: DataFrame, word_chars: Column) -> DataFrame:
+    """Add ``n_symbols`` and ``_classes``: counts of symbols, digits, marks, capitals and other of the ``word_chars`` characters."""
     out = docs.withColumns({
         "_rare": F.regexp_replace(F.coalesce("text", F.lit("")), r"[\p{Ll}\s]+", ""), "_plain": word_chars})
     out = out.withColumns({
@@ -57,7 +52,7 @@ def with_words(docs: DataFrame) -> DataFrame:
 
 
 def with_repeats(measured: DataFrame) -> DataFrame:
-    """Add ``n_dup_lines`` and ``n_repeat_words`` to rows that carry ``_words``.
+    """Add ``n_dup_lines``, ``n_repeat_words`` and the words' hashes (``_one``) to rows that carry ``_words``.
 
     Windows of five words are compared by a 64-bit hash within their document, built
     from pairs of words and pairs of those. Only documents that hold a repeated
@@ -76,30 +71,31 @@ def with_repeats(measured: DataFrame) -> DataFrame:
     out = out.withColumn("_windows", joined("_four", "_one", 5, 0))
     out = out.withColumn("_windows", F.when(
         F.size("_windows") > F.size(F.array_distinct("_windows")), F.col("_windows")).otherwise(none))
-    out = out.withColumn("_sorted", F.array_sort(F.transform("_windows", lambda x, i: F.struct(x.alias("x"), i.alias("i")))))
+    out = out.withColumn("_sorted", F.sort_array(F.transform("_windows", lambda x, i: F.struct(x.alias("x"), i.alias("i")))))
     twice = F.filter("_sorted", lambda e, i: (
         F.coalesce(e["x"] == F.get("_sorted", i - 1)["x"], F.lit(False))
         | F.coalesce(e["x"] == F.get("_sorted", i + 1)["x"], F.lit(False))))
-    out = out.withColumn("_at", F.array_sort(F.transform(twice, lambda e: e["i"])))
+    out = out.withColumn("_at", F.sort_array(F.transform(twice, lambda e: e["i"])))
     covered = F.transform("_at", lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get("_at", i + 1) - at, F.lit(WINDOW))))
     return out.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b)).drop(
-        "_lines", "_one", "_two", "_four", "_windows", "_sorted", "_at")
+        "_lines", "_two", "_four", "_windows", "_sorted", "_at")
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """Per language (null included): total class counts, commonest words with their counts, and all words' count."""
-    lang = docs.select(F.coalesce("lang", F.lit("")).alias("_lang"), "text")
-    classes = with_classes(lang).groupBy("_lang").agg(
-        F.array(*[F.sum(F.col("_classes")[i]) for i in range(5)]).alias("_ref_classes"))
-    counts = lang.select("_lang", F.explode(words(F.col("text"))).alias("word")).groupBy("_lang", "word").count()
-    total = counts.groupBy("_lang").agg(F.sum("count").alias("_ref_words"))
-    order = Window.partitionBy("_lang").orderBy(F.desc("count"), "word")
+    """Per language with words (null included): class counts, hashes and counts of the commonest words, and all words' count.
+
+    The texts are read once, to count each language's words; characters follow from those counts.
+    """
+    counts = docs.select(F.coalesce("lang", F.lit("")).alias("_lang"), F.explode(words(F.col("text"))).alias("text")).groupBy(
+        "_lang", "text").count()
+    totals = with_classes(counts, F.length("text")).groupBy("_lang").agg(
+        F.array(*[F.sum(F.col("_classes")[i] * F.col("count")) for i in range(5)]).alias("_ref_classes"),
+        F.sum("count").alias("_ref_words"))
+    order = Window.partitionBy("_lang").orderBy(F.desc("count"), "text")
     common = (counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= COMMON_WORDS)
-              .groupBy("_lang").agg(F.sort_array(F.collect_list(F.struct("_rank", "word", "count"))).alias("_top")))
-    return classes.join(common, "_lang", "left").join(total, "_lang", "left").select(
-        "_lang", "_ref_classes", F.coalesce("_ref_words", F.lit(0)).alias("_ref_words"),
-        F.coalesce(F.col("_top")["word"], F.array().cast("array<string>")).alias("_common"),
-        F.coalesce(F.col("_top")["count"], F.array().cast("array<bigint>")).alias("_ref_counts"))
+              .groupBy("_lang").agg(F.sort_array(F.collect_list(F.struct("_rank", F.xxhash64("text").alias("word"), "count"))).alias("_top")))
+    return totals.join(common, "_lang").select(
+        "_lang", "_ref_classes", "_ref_words", F.col("_top")["word"].alias("_common"), F.col("_top")["count"].alias("_ref_counts"))
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -126,8 +122,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     references = staged(language_references(docs), "language-references")
     measured = with_repeats(with_classes(with_words(docs), F.col("word_chars"))).withColumn("_lang", F.coalesce("lang", F.lit("")))
     out = measured.join(references, "_lang", "left")
-    out = out.withColumn("_counts", F.transform(
-        "_common", lambda w: (F.size("_words") - F.size(F.array_remove("_words", w))).cast("double")))
+    out = out.withColumn("_counts", F.transform("_common", lambda w: F.size("_one") - F.size(F.array_remove("_one", w))))
     other = lambda counts, n: F.concat(counts.cast("array<double>"), F.array(
         n.cast("double") - F.aggregate(counts.cast("array<double>"), F.lit(0.0), lambda a, b: a + b)))
     out = out.withColumns({
@@ -141,7 +136,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     unlike = (F.col("n_words") >= LEAST_WORDS) & (
         (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE))
     return out.withColumn("kept", ~F.col("base_failed") & ~unlike).drop(
-        "_lang", "_words", "_classes", "_common", "_counts", "_word_p", "_word_q", "_ref_classes", "_ref_words",
+        "_lang", "_words", "_one", "_classes", "_common", "_counts", "_word_p", "_word_q", "_ref_classes", "_ref_words",
         "_ref_counts")
 
 
