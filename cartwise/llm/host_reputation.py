@@ -4,13 +4,15 @@ Labelled page outcomes give each host a share of bad pages. Few labels say littl
 a host's share is shrunk towards that of its registered domain, the domain's towards
 that of its public suffix, and the suffix's towards the overall share, each by a
 beta-binomial prior whose strength is estimated from how much the groups differ.
+A page's outcome is the quality rules' verdict on its own text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.llm.quality_rules import judge_documents
 from cartwise.llm.shared import staged
 
 #: A rule names a host with its subdomains and the start of the path; the longest that fits decides.
@@ -20,6 +22,10 @@ LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz
 #: A host is blocked if its share of bad pages lies above MOST_BAD even at the posterior's lower bound.
 MOST_BAD = 0.5
 DEVIATIONS = 1.64
+#: Parts of a page that hold no text of its own, and tags that end a line.
+ASIDE = r"(?is)<!--.*?-->|<(head|script|style|title|nav|footer|aside)\b[^>]*>.*?</\1\s*>"
+BREAKS = r"(?i)</?(?:p|br|div|h[1-6]|li|tr|article|section)\b[^<>]*>"
+ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -44,11 +50,36 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return out
 
 
+def page_text(html: Column) -> Column:
+    """A page's own text, a line per block, without tags, navigation and scripts."""
+    text = F.regexp_replace(F.regexp_replace(html, ASIDE, " "), BREAKS, "\n")
+    text = F.regexp_replace(text, r"</?[a-zA-Z!][^<>]*>", "")
+    for entity, char in ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return text
+
+
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """``page_id`` and ``bad``: whether the page's text fails the quality rules for the language it states.
+
+    A page without html has no outcome.
+    """
+    texts = pages.where("html is not null").select(
+        "page_id", page_text(F.col("html")).alias("text"),
+        F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1)).alias("lang"))
+    return staged(judge_documents(texts).select("page_id", (~F.col("kept")).alias("bad")), "page-outcomes")
+
+
 def _strength(groups: DataFrame) -> float:
-    """Prior observations that explain how far groups (n, bad) scatter around their parents' shares (prior)."""
+    """Prior observations that explain how far groups (n, bad) scatter around their parents' shares (prior).
+
+    A group weighs by its observations, not by its pairs of them; otherwise one very
+    large host would settle how much all others may differ.
+    """
     p = F.col("prior") * (1 - F.col("prior"))
-    row = groups.agg(F.sum(F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2)).alias("seen"),
-                     F.sum(F.col("n") * p).alias("chance"), F.sum(F.col("n") * (F.col("n") - 1) * p).alias("room")).first()
+    row = groups.where("n > 0").agg(
+        F.sum(F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) / F.col("n")).alias("seen"),
+        F.sum(p).alias("chance"), F.sum((F.col("n") - 1) * p).alias("room")).first()
     likeness = (row["seen"] - row["chance"]) / row["room"] if row["room"] else 0.5
     return 1 / min(max(likeness, 0.001), 0.9) - 1
 
@@ -98,3 +129,9 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, s
     judged = F.when(F.col("lower_bound") > MOST_BAD, "block").otherwise("allow")
     return out.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
                       F.coalesce("_rule.verdict", judged).alias("verdict"), "bad_share")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url verdict, with reputations learnt from the pages' own texts."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return filter_urls(pages, page_outcomes(pages))

@@ -6,8 +6,9 @@ import hashlib
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from cartwise.llm.host_reputation import filter_urls
+from cartwise.llm.host_reputation import filter_urls, page_outcomes
 from cartwise.llm.lattice_neighbours import near_vectors
 from cartwise.llm.web_archive import CHUNK, read_chunks, write_archives
 
@@ -37,6 +38,16 @@ def test_the_longest_rule_decides_and_reputation_fills_in(spark):
     assert found[139]["verdict"] == "block" and found[239]["verdict"] == "allow" and len(found) == len(rows)
 
 
+def test_hosts_are_judged_by_the_text_of_their_pages(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.1/pages.parquet")
+    # The advertisement is made up for the test; all other pages stay as they are.
+    advert = "<html lang='en'><body><article>" + "<p>Buy cheap chips and win a prize today</p>" * 20 + "</article></body></html>"
+    pages = pages.withColumn("html", F.when(F.col("url").contains("//m.casino-win.example.com/"), advert).otherwise(F.col("html")))
+    judged = filter_urls(pages, page_outcomes(pages)).where("rule is null").groupBy("host", "verdict").count().collect()
+    assert {r["host"] for r in judged if r["verdict"] == "block"} == {"m.casino-win.example.com"}
+    assert len({r["host"] for r in judged if r["verdict"] == "allow"}) > 30
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(60, 32))
