@@ -20,6 +20,9 @@ COMMON_WORDS = 20
 #: Jensen-Shannon distances (0 to 1) beyond which a document is unlike its language.
 MOST_CLASS_DISTANCE = 0.3
 MOST_WORD_DISTANCE = 0.4
+#: The same for the common words' total share. Without any, a text is about 0.34 away where they make up a fifth of all
+#: words; by chance, one in some 9000 clean texts of LEAST_WORDS words gets beyond 0.25, longer ones hardly ever.
+MOST_SHARE_DISTANCE = 0.25
 #: Shorter documents have too few words for a histogram and are judged by the rules alone.
 LEAST_WORDS = 50
 WINDOW = 5
@@ -108,15 +111,15 @@ def js_distance(p: Column, q: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """Add the measures, ``base_failed``, both distances and ``kept`` to every document.
+    """Add the measures, ``base_failed``, the three distances and ``kept`` to every document.
 
     Takes any table with ``text`` and ``lang``; other columns pass through, except
     that measures replace columns of the same name. ``base_failed``: fewer than 10
     words, or over a fifth of the words in repeated five-word windows. A document of
     at least LEAST_WORDS words is also dropped (``kept`` false) if its character
-    classes or its common words are too far from its language's. Null texts count as empty; a null
-    language forms a group of its own; equal rows get equal verdicts; an empty table
-    stays empty.
+    classes, its common words or their total share are too far from its language's.
+    Null texts count as empty; a null language forms a group of its own; equal rows get
+    equal verdicts; an empty table stays empty.
     """
     # The references are a few rows per language; staging lets Spark see their size and choose the join by it.
     references = staged(language_references(docs), "language-references")
@@ -125,6 +128,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     out = out.withColumn("_counts", F.transform("_common", lambda w: F.size("_one") - F.size(F.array_remove("_one", w))))
     other = lambda counts, n: F.concat(counts.cast("array<double>"), F.array(
         n.cast("double") - F.aggregate(counts.cast("array<double>"), F.lit(0.0), lambda a, b: a + b)))
+    in_two = lambda bins, n: F.array(n - F.element_at(bins, -1), F.element_at(bins, -1))
     out = out.withColumns({
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
         "_word_p": other(F.col("_counts"), F.col("n_words")), "_word_q": other(F.col("_ref_counts"), F.col("_ref_words")),
@@ -132,9 +136,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     out = out.withColumns({
         "class_distance": js_distance(F.col("_classes"), F.col("_ref_classes")),
         "word_distance": js_distance(F.col("_word_p"), F.col("_word_q")),
+        "share_distance": js_distance(in_two(F.col("_word_p"), F.col("n_words")), in_two(F.col("_word_q"), F.col("_ref_words"))),
     })
     unlike = (F.col("n_words") >= LEAST_WORDS) & (
-        (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE))
+        (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)
+        | (F.col("share_distance") > MOST_SHARE_DISTANCE))
     return out.withColumn("kept", ~F.col("base_failed") & ~unlike).drop(
         "_lang", "_words", "_one", "_classes", "_common", "_counts", "_word_p", "_word_q", "_ref_classes", "_ref_words",
         "_ref_counts")
@@ -145,4 +151,4 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     return judge_documents(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "class_distance", "word_distance")
+        "class_distance", "word_distance", "share_distance")

@@ -66,6 +66,17 @@ def test_text_unlike_its_language_is_dropped(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_text_without_common_words_is_dropped(spark):
+    rng = random.Random(2)
+    common = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(20)]
+    rare = lambda: "".join(rng.choices("abcdefgh", k=7))
+    prose = lambda n: " ".join(rng.choice(common) if rng.random() < 0.21 else rare() for _ in range(n))
+    rows = [(i, prose(50 + i % 40), "en") for i in range(300)] + [(900 + n, " ".join(rare() for _ in range(n)), "en") for n in (60, 2000)]
+    found = {r["doc_id"]: r for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not found[960]["kept"] and not found[2900]["kept"]
+    assert all(found[i]["kept"] for i in range(300))
+
+
 def check_components(docs, rows):
     """Compare the near-duplicate components over two-word shingles with those of all pairs."""
     sets = {}
