@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.shared import staged
 
-#: A line is boilerplate from this share of its site's distinct pages on, and on at least so many of them.
+#: A line is boilerplate if it stands on more than this share of its site's distinct pages, and on at least so many: two
+#: pages of a small site may share a line by chance, or be near copies.
 MOST_SHARE = 0.05
-LEAST_PAGES = 10
+LEAST_PAGES = 3
 
 
 def _line_keys(lines: Column) -> Column:

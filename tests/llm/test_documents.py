@@ -147,6 +147,14 @@ def test_boilerplate_stays_on_its_first_page_only(spark):
     assert found[50]["text"] == "Accept cookies" and found[51]["text"] is None and len(found) == 22
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    rows = [(i, f"unique {i}\nAll rights reserved", "small") for i in range(9)] + [(100 + i, f"page {i}\nMenu", "large") for i in range(300)]
+    rows += [(500, "once\nseen twice", "pair"), (501, "again\nseen twice", "pair")]
+    found = {r["doc_id"]: r for r in drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[0]["text"] == "unique 0\nAll rights reserved" and all(found[i]["text"] == f"unique {i}" for i in range(1, 9))
+    assert found[399]["text"] == "page 299" and found[501]["n_removed_lines"] == 0
+
+
 def test_mix_meets_its_targets(docs, rows):
     mix = mix_sources(docs).cache()
     total = sum(len(split(r[1])) for r in rows)
