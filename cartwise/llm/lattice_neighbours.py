@@ -85,11 +85,9 @@ def _compare(group: pd.DataFrame, least: float) -> pd.DataFrame:
     if not len(i):
         return pd.DataFrame({"a": [], "b": [], "links": []}, dtype=np.int64)
     cells = np.array(group["cells"].tolist(), np.int64).reshape(len(group), TABLES, -1)
-    own_i, own_j = cells[i, :, 0], cells[j, :, 0]
     none = np.iinfo(np.int64).max
-    meets = np.minimum(np.where((cells[j] == own_i[..., None]).any(2), own_i, none),
-                       np.where((cells[i] == own_j[..., None]).any(2), own_j, none))
-    first = meets[np.arange(len(i)), (meets != none).argmax(1)]
+    shared = (cells[i][..., None] == cells[j][:, :, None]).any(3)
+    first = np.where(shared, cells[i], none).min((1, 2))  # the smallest cell that both look into
     i, j = i[first == cell], j[first == cell]
     ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
     links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))

@@ -62,3 +62,14 @@ def test_vector_groups_match_all_pairs(spark):
     assert all(found[i]["component_id"] == i for i in range(60))
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (900, 901, 902, 903))
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_every_vector_joined_to_another_has_a_link(spark):
+    rng = np.random.default_rng(8)
+    one, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 4000, 64)))
+    other -= (one * other).sum(1, keepdims=True) * one
+    near = 0.902 * one + np.sqrt(1 - 0.902 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([one, near]))]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    joined = {r["component_id"] for r in found if not r["kept"]}
+    assert len(joined) > 3600 and all(r["n_links"] == 1 for r in found if r["component_id"] in joined)
