@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.numeric import MONEY, exact_mean, money_sum, percent, round_money
+from cartwise.functions.numeric import (
+    mean_money, money_percent, money_sum, percent, round_money, sum_money,
+)
 from cartwise.operators.build import Model
 
 
@@ -20,6 +22,11 @@ def _zero(c) -> F.Column:
     return F.coalesce(c, F.lit(0)).cast("long")
 
 
+def _revenue(total) -> F.Column:
+    """A rounded total, 0 where there was nothing to add."""
+    return F.coalesce(round_money(total), F.lit(0.0))
+
+
 def carts(model: Model) -> DataFrame:
     """PANIER rows with a non-null cart_id."""
     return model.cart.filter(F.col("cart_id").isNotNull())
@@ -67,19 +74,19 @@ def revenue_summary(model: Model) -> DataFrame:
     return g.select(
         round_money("s").alias("chiffre_affaires_total"),
         F.col("n").cast("long").alias("nombre_paniers"),
-        exact_mean("s", "np").alias("panier_moyen"),
+        mean_money("s", "np").alias("panier_moyen"),
         "panier_minimum", "panier_maximum")
 
 
 def _daily(model: Model) -> DataFrame:
     return dated_carts(model).groupBy("date").agg(
         F.count(F.lit(1)).cast("long").alias("nombre_paniers"),
-        F.coalesce(money_sum("cart_price"), F.lit(0).cast(MONEY)).alias("s"))
+        money_sum("cart_price").alias("s"))
 
 
 def daily_sales(model: Model) -> DataFrame:
     """Carts and revenue per day with sales; days without carts are absent."""
-    return _daily(model).select("date", "nombre_paniers", round_money("s").alias("chiffre_affaires"))
+    return _daily(model).select("date", "nombre_paniers", _revenue("s").alias("chiffre_affaires"))
 
 
 def cumulative_revenue(model: Model) -> DataFrame:
@@ -92,8 +99,8 @@ def cumulative_revenue(model: Model) -> DataFrame:
     d = _daily(model)
     return d.select(
         "date",
-        round_money("s").alias("chiffre_affaires_journalier"),
-        round_money(F.sum("s").over(w)).alias("chiffre_affaires_cumule"))
+        _revenue("s").alias("chiffre_affaires_journalier"),
+        _revenue(sum_money("s", w)).alias("chiffre_affaires_cumule"))
 
 
 def monthly_sales(model: Model) -> DataFrame:
@@ -101,8 +108,8 @@ def monthly_sales(model: Model) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("nombre_paniers"),
         money_sum("cart_price").alias("s"), F.count("cart_price").alias("np"))
     return g.select("mois", "nombre_paniers",
-                    round_money(F.coalesce(F.col("s"), F.lit(0).cast(MONEY))).alias("chiffre_affaires"),
-                    exact_mean("s", "np").alias("panier_moyen"))
+                    _revenue("s").alias("chiffre_affaires"),
+                    mean_money("s", "np").alias("panier_moyen"))
 
 
 # ---------------------------------------------------------------- products
@@ -119,7 +126,7 @@ def product_sales(model: Model) -> DataFrame:
     return per_product.join(first_product_rows(model.product), "product_id", "inner").select(
         "product_id", "product_name", "product_source", "currency_original",
         "quantite_vendue", "nombre_paniers",
-        round_money(F.coalesce(F.col("s"), F.lit(0).cast(MONEY))).alias("chiffre_affaires"))
+        _revenue("s").alias("chiffre_affaires"))
 
 
 def top_products_quantity(model: Model, k: int = 10) -> DataFrame:
@@ -157,8 +164,8 @@ def top_clients(model: Model, k: int = 10) -> DataFrame:
     per_client = carts_per_client(model).join(first_client_rows(model.client), "client_id", "inner")
     scored = per_client.select(
         "client_id", "name", "status", F.col("n_carts").cast("long").alias("nombre_paniers"),
-        round_money(F.coalesce(F.col("s"), F.lit(0).cast(MONEY))).alias("chiffre_affaires"),
-        exact_mean("s", "n_priced").alias("panier_moyen"))
+        _revenue("s").alias("chiffre_affaires"),
+        mean_money("s", "n_priced").alias("panier_moyen"))
     return ranked(scored, [F.col("chiffre_affaires").desc(), F.col("client_id").asc()], k).select(
         "rank", "client_id", "name", "status", "nombre_paniers", "chiffre_affaires", "panier_moyen")
 
@@ -172,11 +179,11 @@ def _by_group(df: DataFrame, group: F.Column) -> DataFrame:
     g = df.groupBy(group.alias("g")).agg(
         F.count(F.lit(1)).cast("long").alias("nombre_clients"),
         _zero(F.sum("n_carts")).alias("nombre_paniers"),
-        F.sum("s").alias("s"), _zero(F.sum("n_priced")).alias("np"))
+        sum_money("s").alias("s"), _zero(F.sum("n_priced")).alias("np"))
     return g.select(
         "g", "nombre_clients", "nombre_paniers",
         F.when(F.col("np") > 0, round_money("s")).alias("chiffre_affaires"),
-        exact_mean("s", "np").alias("panier_moyen"), "s")
+        mean_money("s", "np").alias("panier_moyen"), "s")
 
 
 def sales_by_status(model: Model) -> DataFrame:
@@ -204,7 +211,7 @@ def status_shares(model: Model) -> DataFrame:
         F.col("g").alias("status"), "nombre_clients", "nombre_paniers", "chiffre_affaires",
         "panier_moyen",
         percent("nombre_clients", F.sum("nombre_clients").over(everything)).alias("part_clients_pct"),
-        percent("s", F.sum(F.coalesce(F.col("s"), F.lit(0).cast(MONEY))).over(everything))
+        money_percent("s", sum_money("s", everything))
         .alias("part_ca_pct"))
 
 
@@ -247,7 +254,7 @@ def catalogue_summary(model: Model) -> DataFrame:
         F.min("product_price_original").alias("prix_minimum"),
         F.max("product_price_original").alias("prix_maximum"))
     return g.select("product_source", "currency_original", "nombre_produits",
-                    exact_mean("s", "np").alias("prix_moyen"), "prix_minimum", "prix_maximum")
+                    mean_money("s", "np").alias("prix_moyen"), "prix_minimum", "prix_maximum")
 
 
 # ---------------------------------------------------------------- dashboard and sketches
@@ -256,7 +263,7 @@ def dashboard_kpis(model: Model) -> DataFrame:
     """Revenue, clients, carts and units, each aggregated on its own table and
     then put side by side (every part is a single row)."""
     revenue = carts(model).agg(
-        round_money(F.coalesce(money_sum("cart_price"), F.lit(0).cast(MONEY))).alias("chiffre_affaires"),
+        _revenue(money_sum("cart_price")).alias("chiffre_affaires"),
         F.count(F.lit(1)).cast("long").alias("nombre_paniers"))
     clients = model.client.agg(F.count_distinct("client_id").cast("long").alias("nombre_clients"))
     units = model.cart_line.agg(_zero(F.sum("amount")).alias("unites_vendues"))

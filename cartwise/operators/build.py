@@ -7,7 +7,9 @@ taken from the cart's first line in file order (smallest ``line_pos``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +69,11 @@ def build_product(catalogue_internal: DataFrame, catalogue_external: DataFrame)
     return internal.unionByName(external)
 
 
-def build_cart_line(cart_line_feed: DataFrame) -> DataFrame:
-    """LIGNE_PANIER: every cart line typed, identified by line_pos, no deduplication."""
+def build_cart_line(cart_line_feed: DataFrame, landing: tuple[str, ...] = ()) -> DataFrame:
+    """LIGNE_PANIER: every cart line typed, identified by line_pos, no deduplication.
+
+    ``landing`` names columns of the delivery, such as ``src_file``, to keep beside them.
+    """
     tokens = missing_tokens("cart_line_feed")
     return cart_line_feed.select(
         F.col("line_pos").cast("long").alias("line_pos"),
@@ -81,24 +86,10 @@ def build_cart_line(cart_line_feed: DataFrame) -> DataFrame:
         read_number(read_text("price", tokens)).alias("price"),
         read_number(read_text("products_price", tokens)).alias("products_price"),
         read_number(read_text("cart_price", tokens)).alias("cart_price"),
+        *landing,
     )
 
 
-def first_line_header() -> F.Column:
-    """Aggregate picking the header fields of the line with the smallest line_pos.
-
-    ``min`` over a struct led by line_pos keeps the first line's values as they
-    are, nulls included, and runs as a partial (map-side) aggregate, so a cart
-    holding many lines never lands whole in one task before the shuffle.
-    """
-    return F.min(F.struct(
-        F.col("line_pos").alias("first_line_pos"),
-        F.col("date").alias("date"),
-        F.col("cart_price").alias("cart_price"),
-        F.col("client_id").alias("client_id"),
-    ))
-
-
 def build_cart(cart_lines: DataFrame) -> DataFrame:
     """PANIER: one header per cart_id (null cart_id included as one group)."""
     # One aggregate per column: unused ones are pruned, and the rest can be hashed.
@@ -117,12 +108,7 @@ class Model:
     cart: DataFrame
 
     def table(self, name: str) -> DataFrame:
-        return {
-            "CLIENT": self.client,
-            "PRODUIT": self.product,
-            "PANIER": self.cart,
-            "LIGNE_PANIER": self.cart_line,
-        }[name]
+        return getattr(self, {"CLIENT": "client", "PRODUIT": "product", "PANIER": "cart", "LIGNE_PANIER": "cart_line"}[name])
 
 
 def build_model(feeds: Feeds) -> Model:
@@ -135,6 +121,34 @@ def build_model(feeds: Feeds) -> Model:
     )
 
 
+class FeedModel:
+    """The four model tables, each built from its feeds when first asked for.
+
+    ``feed`` loads a feed by name, so a job reads (and needs) only the feeds it uses.
+    """
+
+    def __init__(self, feed: Callable[[str], DataFrame]):
+        self.feed = feed
+
+    @cached_property
+    def client(self) -> DataFrame:
+        return build_client(self.feed("shopper_feed"))
+
+    @cached_property
+    def product(self) -> DataFrame:
+        return build_product(self.feed("catalogue_internal"), self.feed("catalogue_external"))
+
+    @cached_property
+    def cart_line(self) -> DataFrame:
+        return build_cart_line(self.feed("cart_line_feed"))
+
+    @cached_property
+    def cart(self) -> DataFrame:
+        return build_cart(self.cart_line)
+
+    table = Model.table
+
+
 def model_from_tables(client: DataFrame, product: DataFrame, cart_line: DataFrame,
                       cart: DataFrame | None = None) -> Model:
     """A model over already-typed tables; PANIER is derived when not supplied."""

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import (
-    CENT_ATOL, CENT_RTOL, MONEY, STRICT_ATOL, STRICT_RTOL, is_close, money, money_sum,
-    round_money,
+    CENT_ATOL, CENT_RTOL, is_close, money_difference, money_sum, money_value, round_money,
 )
 from cartwise.functions.readings import read_date, read_text
 from cartwise.model import (
     AGE_MAX, AGE_MIN, ALLOWED_CURRENCIES, ALLOWED_SEXE, ALLOWED_SOURCES, ALLOWED_STATUS,
-    EUR, FEED_DATE_COLUMN, FEEDS, FOREIGN_KEYS, ID_FORMATS, INTERNAL, MODEL_COLUMNS,
-    MODEL_TABLES, PRIMARY_KEYS, SOURCE_CURRENCY, missing_tokens,
+    CLIENT, EUR, FEED_DATE_COLUMN, FEEDS, FOREIGN_KEYS, ID_FORMATS, INTERNAL, LIGNE_PANIER,
+    MODEL_COLUMNS, MODEL_TABLES, PRIMARY_KEYS, PRODUIT, SOURCE_CURRENCY, missing_tokens,
 )
 from cartwise.operators.build import Model
 from cartwise.operators.joins import salted_join
@@ -138,6 +137,31 @@ def key_diagnostics(model: Model) -> DataFrame:
     return union_all(parts)
 
 
+def shared_key_rows(table: DataFrame, name: str, source: F.Column | str, position: str) -> DataFrame:
+    """The rows of a model table whose key is null or on several rows, first ones included.
+
+    ``key_rows`` counts the key's rows, ``identical_rows`` those equal in every model column,
+    so 1 means a record that conflicts with the others instead of copying one.
+    """
+    key, cols = PRIMARY_KEYS[name], list(MODEL_COLUMNS[name])
+    distinct = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("identical_rows"))
+    keys = distinct.groupBy(F.col(key).alias("shared")).agg(F.sum("identical_rows").alias("key_rows"))
+    keys = keys.filter(F.col("shared").isNull() | (F.col("key_rows") > 1))
+    facts = salted_join(distinct, keys.withColumnRenamed("shared", key), [key], salt_on=cols, null_safe=True)
+    rows = table.select(F.lit(source).alias("source") if isinstance(source, str) else source.alias("source"),
+                        F.col(position).alias("position"), *cols)
+    return salted_join(rows, facts, cols, salt_on=["position"], null_safe=True).select(
+        "source", "position", F.lit(name).alias("table_name"), F.col(key).alias("key_value"), "key_rows", "identical_rows")
+
+
+def all_shared_key_rows(model: Model) -> DataFrame:
+    """:func:`shared_key_rows` of clients, products and cart lines."""
+    catalogue = F.when(F.col("product_source") == INTERNAL, "catalogue_internal").otherwise("catalogue_external")
+    return union_all([shared_key_rows(model.client, CLIENT, "shopper_feed", "record_pos"),
+                      shared_key_rows(model.product, PRODUIT, catalogue, "record_pos"),
+                      shared_key_rows(model.cart_line, LIGNE_PANIER, "cart_line_feed", "line_pos")])
+
+
 # ---------------------------------------------------------------- referential integrity
 
 def relation_name(child: str, fk: str, parent: str, pk: str) -> str:
@@ -273,7 +297,7 @@ def cart_total_mismatch(carts: DataFrame, cart_lines: DataFrame) -> DataFrame:
     """
     totals = cart_line_totals(cart_lines)
     joined = carts.select("cart_id", "cart_price").join(totals, "cart_id", "left")
-    computed = F.coalesce(F.col("computed"), F.lit(0).cast(MONEY)).cast("double")
+    computed = F.coalesce(money_value("computed"), F.lit(0.0))
     fails = F.col("cart_id").isNull() | ~is_close("cart_price", computed)
     return joined.agg(_zero(F.count_if(fails)).alias("carts"))
 
@@ -286,13 +310,13 @@ def cart_reconciliation(cart_lines: DataFrame) -> DataFrame:
         F.min_by("cart_price", priced_pos).alias("declared_total"),
         money_sum("products_price").alias("total"),
     )
-    computed = F.round(F.coalesce(F.col("total"), F.lit(0).cast(MONEY)), 2)
+    computed = F.coalesce(round_money("total"), F.lit(0.0))
     return g.select(
         "cart_id",
         F.col("declared_total"),
-        computed.cast("double").alias("computed_total"),
-        round_money(money("declared_total") - computed).alias("ecart"),
-        (~is_close("declared_total", computed.cast("double"), CENT_RTOL, CENT_ATOL))
+        computed.alias("computed_total"),
+        money_difference("declared_total", computed).alias("ecart"),
+        (~is_close("declared_total", computed, CENT_RTOL, CENT_ATOL))
         .alias("mismatch"),
     )
 
@@ -370,7 +394,7 @@ def catalogue_price_delta(cart_lines: DataFrame, products: DataFrame,
         F.col("price_date"), F.lit(True).alias("known"))
     rows = cart_lines.select("line_pos", "product_id", "price")
     j = salted_join(rows, cat, ["product_id"], salt_on=["line_pos"], how="left")
-    delta = round_money(money("price") - money("catalogue_price"))
+    delta = money_difference("price", "catalogue_price")
     far = F.abs(F.col("price") - F.col("catalogue_price")) > (
         F.lit(CENT_ATOL) + F.lit(CENT_RTOL) * F.abs(F.col("catalogue_price")))
     return j.select(

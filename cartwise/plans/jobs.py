@@ -7,15 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import analytics as a
+from cartwise.operators import baskets, prices, trends
 from cartwise.operators import build as b
 from cartwise.operators import profile as p
 from cartwise.operators import quality as q
 from cartwise.plans import report as r
-from cartwise.sources.feeds import load_feeds, source_row_counts
+from cartwise.sources.feeds import load_feed, load_feeds, source_row_counts
 
 
-def _model(spark: SparkSession, feeds_dir: str) -> b.Model:
-    return b.build_model(load_feeds(spark, feeds_dir))
+def _model(spark: SparkSession, feeds_dir: str) -> b.FeedModel:
+    return b.FeedModel(lambda name: load_feed(spark, feeds_dir, name))
 
 
 # ---------------------------------------------------------------- load and build
@@ -306,6 +307,53 @@ def distinct_buyers_by_month_approx(spark, feeds_dir):
     return a.distinct_buyers_by_month_approx(_model(spark, feeds_dir))
 
 
+# ---------------------------------------------------------------- prices, baskets and trends
+
+def _lines_with(spark, feeds_dir, *landing):
+    return b.build_cart_line(load_feed(spark, feeds_dir, "cart_line_feed"), landing)
+
+
+def price_history(spark, feeds_dir):
+    return prices.price_history(_model(spark, feeds_dir).product)
+
+
+def sale_price_at_date(spark, feeds_dir):
+    m = _model(spark, feeds_dir)
+    return prices.sale_price_at_date(m.cart_line, m.product)
+
+
+def line_rule_rows(spark, feeds_dir):
+    return prices.line_rule_rows(_lines_with(spark, feeds_dir, "src_file"), _model(spark, feeds_dir).product)
+
+
+def shared_key_rows(spark, feeds_dir):
+    return q.all_shared_key_rows(_model(spark, feeds_dir))
+
+
+def bought_together(spark, feeds_dir):
+    return baskets.bought_together(_model(spark, feeds_dir).cart_line)
+
+
+def late_arrival_profile(spark, feeds_dir):
+    return trends.late_arrivals(_lines_with(spark, feeds_dir, "received_at"))
+
+
+def cart_value_bands(spark, feeds_dir):
+    return trends.cart_value_bands(_model(spark, feeds_dir))
+
+
+def client_activity(spark, feeds_dir):
+    return trends.client_activity(_model(spark, feeds_dir))
+
+
+def client_cohorts(spark, feeds_dir):
+    return trends.client_cohorts(_model(spark, feeds_dir))
+
+
+def revenue_by_currency(spark, feeds_dir):
+    return trends.revenue_by_currency(_model(spark, feeds_dir))
+
+
 # ---------------------------------------------------------------- sinks and the daily batch
 
 def export_tables(spark, feeds_dir):

@@ -418,6 +418,97 @@ SELECT (SELECT {_r2(f"coalesce(sum({_money('cart_price')}), 0)")} FROM carts) AS
   (SELECT CAST(count(*) AS BIGINT) FROM carts) AS nombre_paniers,
   (SELECT CAST(coalesce(sum(amount), 0) AS BIGINT) FROM ligne) AS unites_vendues""")
 
+_DATED_PRICES = """prices AS (
+  SELECT * FROM produit WHERE product_id IS NOT NULL AND product_price_original IS NOT NULL AND price_date IS NOT NULL)"""
+
+PRICE_HISTORY = _q(f""", {_DATED_PRICES},
+daily AS (SELECT * FROM prices QUALIFY row_number() OVER (PARTITION BY product_source, product_id, price_date ORDER BY record_pos) = 1),
+changes AS (SELECT *, lag(product_price_original) OVER w AS before FROM daily WINDOW w AS (PARTITION BY product_source, product_id ORDER BY price_date))
+SELECT product_source, product_id, price_date AS valid_from,
+  CAST(lead(price_date) OVER (PARTITION BY product_source, product_id ORDER BY price_date) - INTERVAL 1 DAY AS DATE) AS valid_to,
+  currency_original, product_price_original AS price, before AS previous_price
+FROM changes WHERE before IS DISTINCT FROM product_price_original""")
+
+SALE_PRICE_AT_DATE = _q(f""", {_DATED_PRICES},
+found AS (
+  SELECT l.line_pos, l.product_id, l.date, l.price, p.product_price_original AS catalogue_price, p.price_date, p.currency_original
+  FROM ligne l LEFT JOIN prices p ON l.product_id = p.product_id AND p.price_date <= l.date
+  QUALIFY row_number() OVER (PARTITION BY l.line_pos ORDER BY p.price_date DESC NULLS LAST, p.catalogue_order, p.record_pos) = 1)
+SELECT *, {_r2(f"{_money('price')} - {_money('catalogue_price')}")} AS delta,
+  NOT coalesce(abs(price - catalogue_price) <= 0.01 + 1e-5 * abs(catalogue_price), false) AS is_gap
+FROM found""")
+
+LINE_RULE_ROWS = _q("""
+, later AS (
+  SELECT l.line_pos, count(*) AS n FROM ligne l JOIN produit p
+  ON l.product_id IS NOT DISTINCT FROM p.product_id AND l.date < p.price_date GROUP BY l.line_pos),
+judged AS (
+  SELECT l.line_pos, f.src_file, l.trsx_id, l.cart_id, l.product_id, l.date, l.amount, l.price, l.products_price,
+    round(l.amount * l.price, 2) AS expected_total,
+    l.amount IS NULL OR l.amount <= 0 AS bad_quantity, l.price IS NULL OR l.price < 0 AS bad_unit_price,
+    NOT coalesce(abs(l.products_price - l.amount * l.price) <= 1e-8 + 1e-5 * abs(l.amount * l.price), false) AS bad_line_total,
+    coalesce(n, 0) AS later_prices
+  FROM ligne l JOIN cart_line_feed f USING (line_pos) LEFT JOIN later USING (line_pos))
+SELECT * FROM judged WHERE bad_quantity OR bad_unit_price OR bad_line_total OR later_prices > 0""")
+
+SHARED_KEY_ROWS = _q(" UNION ALL ".join(
+    f"SELECT {source} AS source, {position} AS position, '{t}' AS table_name, {_KEYS[t]} AS key_value, "
+    f"count(*) OVER (PARTITION BY {_KEYS[t]}) AS key_rows, count(*) OVER (PARTITION BY {', '.join(_MODEL_COLS[t][1])}) AS identical_rows "
+    f"FROM {_MODEL_COLS[t][0]} QUALIFY key_value IS NULL OR key_rows > 1"
+    for t, source, position in (
+        ("CLIENT", "'shopper_feed'", "record_pos"),
+        ("PRODUIT", "CASE catalogue_order WHEN 0 THEN 'catalogue_internal' ELSE 'catalogue_external' END", "record_pos"),
+        ("LIGNE_PANIER", "'cart_line_feed'", "line_pos"))))
+
+BOUGHT_TOGETHER = _q("""
+, held AS (SELECT DISTINCT cart_id, product_id FROM ligne WHERE cart_id IS NOT NULL AND product_id IS NOT NULL),
+per_product AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS carts_together
+  FROM held a JOIN held b ON a.cart_id = b.cart_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY carts_together DESC, companion_id) AS INTEGER) AS rank,
+  companion_id, carts_together, p.n AS product_carts,
+  carts_together * (SELECT count(DISTINCT cart_id) FROM held) / (CAST(p.n AS DOUBLE) * c.n) AS lift
+FROM pairs JOIN per_product p USING (product_id) JOIN per_product c ON c.product_id = companion_id
+QUALIFY rank <= 5""")
+
+LATE_ARRIVAL_PROFILE = _q("""
+, late AS (
+  SELECT CAST(received_at AS DATE) AS arrival_day, CAST(CAST(received_at AS DATE) - l.date AS INTEGER) AS lag_days, l.cart_id
+  FROM ligne l JOIN cart_line_feed USING (line_pos) WHERE CAST(received_at AS DATE) - l.date >= 1),
+days AS (SELECT arrival_day, count(*) AS n, count(DISTINCT cart_id) AS c FROM late GROUP BY arrival_day)
+SELECT arrival_day, lag_days, count(*) AS lines, count(DISTINCT cart_id) AS carts, any_value(n) AS day_late_lines, any_value(c) AS day_late_carts
+FROM late JOIN days USING (arrival_day) GROUP BY arrival_day, lag_days""")
+
+CART_VALUE_BANDS = _q(f"""
+, banded AS (
+  SELECT strftime(date, '%Y-%m') AS mois, cart_price AS v, CASE WHEN v < 50 THEN 'under 50' WHEN v < 200 THEN '50-200'
+    WHEN v <= 1000 THEN '200-1000' WHEN v > 1000 THEN 'over 1000' END AS band FROM carts WHERE date IS NOT NULL),
+found AS (SELECT mois, band, count(*) AS n, sum({_money('v')}) AS s FROM banded GROUP BY mois, band)
+SELECT mois, band, n AS nombre_paniers, {_r2("coalesce(s, 0)")} AS chiffre_affaires,
+  {_round2_ratio("n", "(sum(n) OVER (PARTITION BY mois))", "100")} AS part_paniers_pct FROM found""")
+
+CLIENT_ACTIVITY = _q(f"""
+SELECT c.client_id, any_value(c.status) AS status, min(p.date) AS first_date, max(p.date) AS last_date,
+  count(p.cart_id) AS nombre_paniers, {_r2(f"sum({_money('p.cart_price')})")} AS chiffre_affaires,
+  CAST((SELECT max(date) FROM carts) - max(p.date) AS INTEGER) AS days_since_last
+FROM first_client c LEFT JOIN carts p ON c.client_id = p.client_id GROUP BY c.client_id""")
+
+CLIENT_COHORTS = _q(f"""
+, own AS (SELECT *, min(date) OVER (PARTITION BY client_id) AS first FROM carts WHERE client_id IS NOT NULL AND date IS NOT NULL),
+sizes AS (SELECT strftime(first, '%Y-%m') AS cohort, count(DISTINCT client_id) AS cohort_clients FROM own GROUP BY 1),
+found AS (
+  SELECT strftime(first, '%Y-%m') AS cohort, CAST(datediff('month', first, date) AS INTEGER) AS months_since,
+    count(DISTINCT client_id) AS active_clients, count(*) AS nombre_paniers, {_r2(f"coalesce(sum({_money('cart_price')}), 0)")} AS chiffre_affaires
+  FROM own GROUP BY 1, 2)
+SELECT cohort, months_since, cohort_clients, active_clients, nombre_paniers, chiffre_affaires,
+  {_round2_ratio("active_clients", "cohort_clients", "100")} AS retention_pct FROM found JOIN sizes USING (cohort)""")
+
+REVENUE_BY_CURRENCY = _q(f"""
+SELECT strftime(l.date, '%Y-%m') AS mois, p.currency_original, count(*) AS lines,
+  CAST(coalesce(sum(l.amount), 0) AS BIGINT) AS unites_vendues, {_r2(f"coalesce(sum({_money('l.products_price')}), 0)")} AS chiffre_affaires
+FROM ligne l LEFT JOIN first_product p ON l.product_id = p.product_id GROUP BY 1, 2""")
+
 ORACLE_SQL: dict[str, str] = {
     "load_sources": LOAD_SOURCES,
     "build_client": BUILD_CLIENT,
@@ -477,4 +568,14 @@ ORACLE_SQL: dict[str, str] = {
     "cumulative_revenue": CUMULATIVE_REVENUE,
     "monthly_sales": MONTHLY_SALES,
     "dashboard_kpis": DASHBOARD_KPIS,
+    "price_history": PRICE_HISTORY,
+    "sale_price_at_date": SALE_PRICE_AT_DATE,
+    "line_rule_rows": LINE_RULE_ROWS,
+    "shared_key_rows": SHARED_KEY_ROWS,
+    "bought_together": BOUGHT_TOGETHER,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE,
+    "cart_value_bands": CART_VALUE_BANDS,
+    "client_activity": CLIENT_ACTIVITY,
+    "client_cohorts": CLIENT_COHORTS,
+    "revenue_by_currency": REVENUE_BY_CURRENCY,
 }

@@ -158,7 +158,7 @@ def check_counts(model: Model) -> DataFrame:
                  .select(F.lit(14).alias("check_no"), "nombre_anomalies"))
     totals = known.select("cart_id", "computed")
     declared = carts.select("cart_id", "cart_price").join(totals, "cart_id", "left")
-    computed = F.coalesce(F.col("computed"), F.lit(0).cast(q.MONEY)).cast("double")
+    computed = F.coalesce(q.money_value("computed"), F.lit(0.0))
     parts.append(declared.agg(F.count_if(F.col("cart_id").isNull() | ~q.is_close("cart_price", computed))
                               .cast("long").alias("nombre_anomalies"))
                  .select(F.lit(22).alias("check_no"), "nombre_anomalies"))

@@ -58,6 +58,18 @@ def _missing_columns(df: DataFrame, name: str) -> list[str]:
     return [c for c in FEED_COLUMNS[name] + LANDING_COLUMNS[name] if c not in have]
 
 
+def load_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """One feed's Parquet table; an error names it if it is absent or incomplete."""
+    try:
+        df = spark.read.parquet(feed_path(feeds_dir, name))
+        problem = _missing_columns(df, name)
+    except AnalysisException as exc:
+        raise MissingInputError({name: f"cannot read {feed_path(feeds_dir, name)} ({exc.getErrorClass()})"}) from exc
+    if problem:
+        raise MissingInputError({name: "lacks column(s) " + ", ".join(problem)})
+    return bind_feed(df, name)
+
+
 def load_feeds(spark: SparkSession, feeds_dir: str,
                frames: dict[str, DataFrame] | None = None) -> Feeds:
     """Read every feed, then fail once naming all absent or incomplete inputs.
