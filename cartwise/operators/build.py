@@ -100,12 +100,13 @@ def build_cart(cart_lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
-    """The four model tables. PANIER is derived from LIGNE_PANIER unless given."""
+    """The four model tables. ``derived`` tells that PANIER was built from these very lines."""
 
     client: DataFrame
     product: DataFrame
     cart_line: DataFrame
     cart: DataFrame
+    derived: bool = False
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, {"CLIENT": "client", "PRODUIT": "product", "PANIER": "cart", "LIGNE_PANIER": "cart_line"}[name])
@@ -118,6 +119,7 @@ def build_model(feeds: Feeds) -> Model:
         product=build_product(feeds.catalogue_internal, feeds.catalogue_external),
         cart_line=lines,
         cart=build_cart(lines),
+        derived=True,
     )
 
 
@@ -127,6 +129,8 @@ class FeedModel:
     ``feed`` loads a feed by name, so a job reads (and needs) only the feeds it uses.
     """
 
+    derived = True
+
     def __init__(self, feed: Callable[[str], DataFrame]):
         self.feed = feed
 
@@ -147,10 +151,3 @@ class FeedModel:
         return build_cart(self.cart_line)
 
     table = Model.table
-
-
-def model_from_tables(client: DataFrame, product: DataFrame, cart_line: DataFrame,
-                      cart: DataFrame | None = None) -> Model:
-    """A model over already-typed tables; PANIER is derived when not supplied."""
-    return Model(client=client, product=product, cart_line=cart_line,
-                 cart=cart if cart is not None else build_cart(cart_line))

@@ -5,6 +5,7 @@ such as writing or refusing bad input)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import analytics as a
 from cartwise.operators import baskets, prices, trends
@@ -12,7 +13,11 @@ from cartwise.operators import build as b
 from cartwise.operators import profile as p
 from cartwise.operators import quality as q
 from cartwise.plans import report as r
+from cartwise.plans import run
+from cartwise.sources import export, publish
 from cartwise.sources.feeds import load_feed, load_feeds, source_row_counts
+from cartwise.sources.history import append_report, read_history
+from cartwise.sources.location import new_run_id, output_root
 
 
 def _model(spark: SparkSession, feeds_dir: str) -> b.FeedModel:
@@ -358,18 +363,11 @@ def revenue_by_currency(spark, feeds_dir):
 
 def export_tables(spark, feeds_dir):
     """Export the model tables as CSV under the session's output folder and check the read-back."""
-    from cartwise.sources.export import export_tables as export
-    from cartwise.sources.location import new_run_id, output_root
-    out = f"{output_root(spark)}/export/run={new_run_id()}"
-    return export(spark, _model(spark, feeds_dir), out)
+    return export.export_tables(spark, run.staged_model(_model(spark, feeds_dir)), output_root(spark), new_run_id())
 
 
 def report_history(spark, feeds_dir):
     """Append this run's quality report to the history; return this run's history rows."""
-    from pyspark.sql import functions as F
-
-    from cartwise.sources.history import append_report, read_history
-    from cartwise.sources.location import new_run_id, output_root
     root, run_id = output_root(spark), new_run_id()
     append_report(spark, quality_report(spark, feeds_dir), root, run_id)
     return read_history(spark, root).filter(F.col("run_id") == run_id).select(
@@ -379,14 +377,22 @@ def report_history(spark, feeds_dir):
 
 def publish_tables(spark, feeds_dir):
     """Publish the model as a new committed version after its constraints hold."""
-    from cartwise.sources.location import new_run_id, output_root
-    from cartwise.sources.publish import publish_tables as publish
-    m = _model(spark, feeds_dir)
-    return publish(spark, m, r.table_constraints(m), output_root(spark), new_run_id())
+    return publish.publish_tables(spark, _model(spark, feeds_dir), r.table_constraints, output_root(spark), new_run_id())
 
 
 def quality_run(spark, feeds_dir):
     """The daily batch; returns the run's report rows."""
-    from cartwise.plans.run import quality_run as run
-    from cartwise.sources.location import output_root
-    return run(spark, feeds_dir, output_root(spark))
+    return run.quality_run(spark, feeds_dir, output_root(spark))
+
+
+def clean_publish(spark, feeds_dir):
+    """Publish the valid part of the feeds; returns the source rows left out, with reasons."""
+    return run.clean_publish(spark, _model(spark, feeds_dir), output_root(spark))
+
+
+def dashboard_refresh(spark, feeds_dir):
+    """Replace the dashboard's table by the current figures; returns its rows."""
+    root, version = output_root(spark), new_run_id()
+    tables = publish.stage_tables(spark, {"dashboard": trends.dashboard_figures(_model(spark, feeds_dir))}, root, version, "sales")
+    publish.commit_version(spark, root, version, tables, "sales")
+    return tables["dashboard"]

@@ -509,6 +509,43 @@ SELECT strftime(l.date, '%Y-%m') AS mois, p.currency_original, count(*) AS lines
   CAST(coalesce(sum(l.amount), 0) AS BIGINT) AS unites_vendues, {_r2(f"coalesce(sum({_money('l.products_price')}), 0)")} AS chiffre_affaires
 FROM ligne l LEFT JOIN first_product p ON l.product_id = p.product_id GROUP BY 1, 2""")
 
+# The source rows that a clean publication leaves out, without their reasons.
+REJECTED_ROWS = _q(f"""
+, kept_client AS (
+  SELECT * FROM client WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _MODEL_COLS["CLIENT"][1])}
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY record_pos) = 1),
+kept_product AS (
+  SELECT * FROM produit WHERE product_price_original > 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in _MODEL_COLS["PRODUIT"][1])}
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY catalogue_order, record_pos) = 1),
+remaining AS (SELECT *, amount * price AS expected FROM ligne QUALIFY row_number() OVER (PARTITION BY {_NINE} ORDER BY line_pos) = 1),
+judged AS (
+  SELECT *, {" AND ".join(f"{c} IS NOT NULL" for c in _NINE.split(", "))}
+    AND count(*) OVER (PARTITION BY trsx_id) = 1 AND client_id IN (SELECT client_id FROM kept_client)
+    AND product_id IN (SELECT product_id FROM kept_product) AND amount > 0 AND price >= 0
+    AND abs(products_price - expected) <= 1e-8 + 1e-5 * abs(expected) AS sound
+  FROM remaining),
+kept_cart AS (
+  SELECT cart_id FROM judged GROUP BY cart_id
+  HAVING bool_and(coalesce(sound, false)) AND min(client_id) = max(client_id) AND min(date) = max(date) AND min(cart_price) = max(cart_price)
+    AND abs(min(cart_price) - CAST(sum({_money("products_price")}) AS DOUBLE)) <= 1e-8 + 1e-5 * abs(CAST(sum({_money("products_price")}) AS DOUBLE)))
+SELECT 'shopper_feed' AS source, record_pos AS position FROM client ANTI JOIN kept_client USING (record_pos)
+UNION ALL SELECT CASE catalogue_order WHEN 0 THEN 'catalogue_internal' ELSE 'catalogue_external' END, record_pos
+  FROM produit ANTI JOIN kept_product USING (catalogue_order, record_pos)
+UNION ALL SELECT 'cart_line_feed', line_pos FROM ligne ANTI JOIN (SELECT line_pos FROM remaining SEMI JOIN kept_cart USING (cart_id)) USING (line_pos)""")
+
+# The dashboard's figures: one grouping of the carts for each set of filters in use.
+DASHBOARD_FIGURES = _q(f"""
+, units AS (SELECT cart_id, sum(amount) AS units FROM ligne WHERE cart_id IS NOT NULL GROUP BY cart_id),
+known AS (
+  SELECT p.*, units, strftime(date, '%Y-%m') AS mois, sexe, status,
+    CASE WHEN age BETWEEN 0 AND 120 THEN (age // 10 * 10) || '-' || (age // 10 * 10 + 9) END AS age_band
+  FROM carts p JOIN units USING (cart_id) LEFT JOIN first_client c ON p.client_id = c.client_id)
+SELECT concat_ws(',', CASE grouping(mois) WHEN 0 THEN 'mois' END, CASE grouping(sexe) WHEN 0 THEN 'sexe' END,
+    CASE grouping(status) WHEN 0 THEN 'status' END, CASE grouping(age_band) WHEN 0 THEN 'age_band' END) AS filters,
+  mois, sexe, status, age_band, count(DISTINCT client_id) AS nombre_clients, count(*) AS nombre_paniers,
+  CAST(coalesce(sum(units), 0) AS BIGINT) AS unites_vendues, {_r2(f"coalesce(sum({_money('cart_price')}), 0)")} AS chiffre_affaires
+FROM known GROUP BY CUBE (mois, sexe, status, age_band)""")
+
 ORACLE_SQL: dict[str, str] = {
     "load_sources": LOAD_SOURCES,
     "build_client": BUILD_CLIENT,
@@ -578,4 +615,5 @@ ORACLE_SQL: dict[str, str] = {
     "client_activity": CLIENT_ACTIVITY,
     "client_cohorts": CLIENT_COHORTS,
     "revenue_by_currency": REVENUE_BY_CURRENCY,
+    "dashboard_refresh": DASHBOARD_FIGURES,
 }

@@ -1,22 +1,25 @@
 """The graded quality report, its gate and its summaries.
 
-The 29 checks run as a handful of fused aggregates over the model tables
-(one per table for cell rules, one per grouping key for key and cart rules,
-three anti joins and two count-multiplying catalogue pairings). Every check
-runs; none stops the others. Only the 29 report rows reach the driver.
+The cart lines are grouped once by cart and once by what was sold; both groupings are
+written, and nearly all of the 29 checks read them instead of the lines. Every check runs;
+none stops the others. Only the 29 report rows reach the driver.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwise.model import FOREIGN_KEYS, MODEL_COLUMNS, MODEL_TABLES, PRIMARY_KEYS
+from cartwise.model import CLIENT, FOREIGN_KEYS, LIGNE_PANIER, MODEL_COLUMNS, PANIER, PRIMARY_KEYS, PRODUIT
 from cartwise.operators import quality as q
-from cartwise.operators.build import Model
+from cartwise.operators.build import CART_COLUMNS, Model
+from cartwise.operators.joins import salted_join
+from cartwise.operators.prices import dated_prices
 from cartwise.sources.feeds import Feeds
+from cartwise.sources.storage import staged
 
 BLOCKING, WARNING, INFORMATION = "Bloquante", "Avertissement", "Information"
 CONFORMING, SUCCESS, FAILURE = "CONFORME", "SUCCÈS", "ÉCHEC"
@@ -90,113 +93,108 @@ def run_clock(now: datetime | None = None) -> str:
     return (now or datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def _counts(df: DataFrame, label_col: str, mapping: dict[str, int], value_col: str) -> DataFrame:
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    return df.select(m[F.col(label_col)].cast("int").alias("check_no"),
-                     F.col(value_col).cast("long").alias("nombre_anomalies"))
+def _wide_counts(df: DataFrame, mapping: dict[str, int]) -> DataFrame:
+    """One row of counts as (check_no, nombre_anomalies) rows."""
+    long = df.select(*[F.col(c).cast("long") for c in mapping]).unpivot([], list(mapping), "rule", "n")
+    check = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    return long.select(check[F.col("rule")].cast("int").alias("check_no"), F.coalesce("n", F.lit(0)).alias("nombre_anomalies"))
 
 
-def _wide_counts(df: DataFrame, mapping: dict[str, int]) -> DataFrame:
-    long = df.unpivot([], list(mapping), "rule", "n")
-    return _counts(long, "rule", mapping, "n")
-
-
-def _table_counts(df: DataFrame, table: str, first: dict[str, int]) -> list[DataFrame]:
-    """Checks that need one table alone: null cells (one scan aggregate), and
-    surplus identical rows plus key violations from one grouping by all model
-    columns, regrouped by key (the second grouping reads the first's output)."""
-    cols = MODEL_COLUMNS[table]
-    key = PRIMARY_KEYS[table]
-    nulls = df.agg(q.null_cells(df, cols).alias("n")).select(
-        F.lit(first["nulls"]).alias("check_no"), F.col("n").alias("nombre_anomalies"))
+def _nulls(c: str) -> str:
+    return f"null_{c}"
+
+
+@dataclass(frozen=True)
+class LineFacts:
+    """The cart lines grouped once by cart and once by what was sold, for all checks to read.
+
+    ``by_cart`` has the cart's header, its lines' conflicts, faults, null cells and totals;
+    ``by_sale`` the number of lines per product, price and date.
+    """
+
+    by_cart: DataFrame
+    by_sale: DataFrame
+
+
+def line_facts(lines: DataFrame) -> LineFacts:
+    """Group the lines and write both results, so that the raw lines are read twice in all."""
+    first = lambda c: F.min_by(c, "line_pos").alias(c)
+    differ = lambda c: F.coalesce(F.min(c) != F.max(c), F.lit(False))
+    expected = F.col("amount") * F.col("price")
+    declared = F.min_by("cart_price", F.when(F.col("cart_price").isNotNull(), F.col("line_pos")))
+    by_cart = lines.groupBy("cart_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_pos").alias("first_line_pos"), first("date"), first("cart_price"), first("client_id"),
+        differ("client_id").alias("multi_client"), differ("date").alias("multi_date"), differ("cart_price").alias("multi_total"),
+        q.money_sum("products_price").alias("computed"), declared.alias("declared"),
+        *[F.count_if(F.col(c).isNull()).alias(_nulls(c)) for c in MODEL_COLUMNS[LIGNE_PANIER] if c != "cart_id"],
+        F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)).alias("invalid_quantity"),
+        F.count_if(F.col("price").isNull() | (F.col("price") < 0)).alias("invalid_unit_price"),
+        F.count_if(~q.is_close("products_price", expected)).alias("line_total_mismatch"),
+        F.count_if(~q.is_close("products_price", expected, q.CENT_RTOL, q.CENT_ATOL)).alias("line_total_off_a_cent"))
+    by_sale = lines.groupBy("product_id", "price", "date").agg(F.count(F.lit(1)).alias("n"))
+    return LineFacts(staged(by_cart, "carts"), staged(by_sale, "sales"))
+
+
+def _table_counts(df: DataFrame, table: str, first: dict[str, int]) -> DataFrame:
+    """Null cells, surplus identical rows and key violations of one table, from one grouping
+    by all model columns that is then regrouped by key."""
+    cols, key = MODEL_COLUMNS[table], PRIMARY_KEYS[table]
+    nulls = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0))
     rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    dups = rows.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v")).select(
-        F.lit(first["duplicates"]).alias("check_no"), F.col("v").cast("long").alias("nombre_anomalies"))
-    keys = rows.groupBy(key).agg(F.sum("n").alias("n"))
-    pk = keys.agg((F.coalesce(F.sum(F.col("n") - 1), F.lit(0))
-                   + F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0))).alias("v")) \
-        .select(F.lit(first["key"]).alias("check_no"), F.col("v").cast("long").alias("nombre_anomalies"))
-    return [nulls, dups, pk]
+    keys = rows.groupBy(key).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("surplus"), F.sum(F.col("n") * nulls).alias("nulls"))
+    return _wide_counts(keys.agg(
+        F.sum("nulls").alias("nulls"), F.sum("surplus").alias("duplicates"),
+        F.sum(F.col("n") - 1 + F.when(F.col(key).isNull(), F.col("n")).otherwise(0)).alias("key")), first)
 
 
-def check_counts(model: Model) -> DataFrame:
+def check_counts(model: Model, facts: LineFacts | None = None) -> DataFrame:
     """(check_no, nombre_anomalies) for checks 1-28, one row each.
 
-    The line table, by far the largest, is read by one scan aggregate and
-    shuffled four times, each time after a map-side partial aggregate: by all
-    model columns (checks 8, 12), by cart (14, 16, 17, 21, 22), by product with
-    price and date (15, 27, 28) and, in the report, by cart and product (29).
+    The line table, by far the largest, is read three times: for the two groupings of
+    ``facts``, and by all model columns (checks 4, 8 and 12). Each shuffle follows a map-side
+    partial aggregate.
     """
-    lines, carts, products, clients = model.cart_line, model.cart, model.product, model.client
-    parts: list[DataFrame] = []
-    for i, t in enumerate(MODEL_TABLES):
-        parts += _table_counts(model.table(t), t, {"nulls": 1 + i, "duplicates": 5 + i, "key": 9 + i})
-
-    # Line rules fused into the same scan shape as check 4 (Catalyst keeps them apart
-    # only when the branches differ; these are separate count_if columns).
-    parts.append(_wide_counts(q.line_rule_counts(lines),
-                              {"invalid_quantity": 18, "invalid_unit_price": 19,
-                               "line_total_mismatch": 20}))
-
-    # One grouping of the lines by cart: consistency (16, 17, 21), totals (22)
-    # and the line-to-cart reference (14). The null cart forms its own group.
-    by_cart = lines.groupBy("cart_id").agg(
-        F.min("client_id").alias("c0"), F.max("client_id").alias("c1"),
-        F.min("date").alias("d0"), F.max("date").alias("d1"),
-        F.min("cart_price").alias("p0"), F.max("cart_price").alias("p1"),
-        q.money_sum("products_price").alias("computed"),
-        F.count(F.lit(1)).alias("n"))
-    known = by_cart.filter(F.col("cart_id").isNotNull())
-    parts.append(_wide_counts(known.agg(
-        F.count_if(F.coalesce(F.col("c0") != F.col("c1"), F.lit(False))).alias("multi_client"),
-        F.count_if(F.coalesce(F.col("d0") != F.col("d1"), F.lit(False))).alias("multi_date"),
-        F.count_if(F.coalesce(F.col("p0") != F.col("p1"), F.lit(False))).alias("multi_total")),
-        {"multi_client": 16, "multi_date": 17, "multi_total": 21}))
-    header_keys = carts.select(F.col("cart_id").alias("pk")).distinct()
-    parts.append(by_cart.join(header_keys, F.col("cart_id").eqNullSafe(F.col("pk")), "left_anti")
-                 .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("nombre_anomalies"))
-                 .select(F.lit(14).alias("check_no"), "nombre_anomalies"))
-    totals = known.select("cart_id", "computed")
+    facts = facts or line_facts(model.cart_line)
+    products, clients = model.product, model.client
+    carts = facts.by_cart.select(*CART_COLUMNS) if model.derived else model.cart
+    tables = {CLIENT: clients, PRODUIT: products, PANIER: carts, LIGNE_PANIER: model.cart_line}
+    parts = [_table_counts(df, t, {"nulls": 1 + i, "duplicates": 5 + i, "key": 9 + i}) for i, (t, df) in enumerate(tables.items())]
+
+    known = F.col("cart_id").isNotNull()
+    count = lambda c: F.count_if(known & F.col(c)).alias(c)
+    parts.append(_wide_counts(facts.by_cart.agg(
+        *[F.sum(c).alias(c) for c in ("invalid_quantity", "invalid_unit_price", "line_total_mismatch")],
+        *map(count, ("multi_client", "multi_date", "multi_total"))),
+        {"invalid_quantity": 18, "invalid_unit_price": 19, "line_total_mismatch": 20,
+         "multi_client": 16, "multi_date": 17, "multi_total": 21}))
+
+    # References: cart headers to clients (13), lines to headers (14) and to products (15).
+    def orphans(check: int, child: DataFrame, key: str, parent: DataFrame, weight: str | None = None) -> DataFrame:
+        rows = child.groupBy(F.col(key).alias("k")).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n"))
+        keys = parent.select(F.col(key).alias("pk")).distinct()
+        return _wide_counts(rows.join(keys, F.col("k").eqNullSafe(F.col("pk")), "left_anti").agg(F.sum("n").alias("n")), {"n": check})
+
+    parts += [orphans(13, carts, "client_id", clients), orphans(14, facts.by_cart, "cart_id", carts, "n"),
+              orphans(15, facts.by_sale, "product_id", products, "n")]
+
+    totals = facts.by_cart.filter(known).select("cart_id", "computed")
     declared = carts.select("cart_id", "cart_price").join(totals, "cart_id", "left")
     computed = F.coalesce(q.money_value("computed"), F.lit(0.0))
-    parts.append(declared.agg(F.count_if(F.col("cart_id").isNull() | ~q.is_close("cart_price", computed))
-                              .cast("long").alias("nombre_anomalies"))
-                 .select(F.lit(22).alias("check_no"), "nombre_anomalies"))
-
-    # Cart headers to clients (13).
-    parts.append(q.orphan_count(carts, "client_id", clients, "client_id")
-                 .select(F.lit(13).alias("check_no"), F.col("orphans").alias("nombre_anomalies")))
-
-    # One grouping of the lines by (product, price, date): the line-to-product
-    # reference (15) and the two catalogue pairings (27, 28) multiply counts.
-    by_product = lines.groupBy(F.col("product_id").alias("pid"), F.col("price").alias("p"),
-                               F.col("date").alias("d")).agg(F.count(F.lit(1)).alias("nl"))
-    product_keys = products.select(F.col("product_id").alias("cid")).distinct()
-    parts.append(by_product.join(product_keys, F.col("pid").eqNullSafe(F.col("cid")), "left_anti")
-                 .agg(F.coalesce(F.sum("nl"), F.lit(0)).cast("long").alias("nombre_anomalies"))
-                 .select(F.lit(15).alias("check_no"), "nombre_anomalies"))
-    per_price = by_product.groupBy("pid", "p").agg(F.sum("nl").alias("nl"))
-    cat_price = q.internal_eur(products).groupBy(
-        F.col("product_id").alias("cid"), F.col("product_price_original").alias("cp")).agg(
-        F.count(F.lit(1)).alias("nc"))
-    parts.append(per_price.join(cat_price, F.col("pid").eqNullSafe(F.col("cid")))
-                 .agg(F.coalesce(F.sum(F.when(~q.is_close("p", "cp"), F.col("nl") * F.col("nc"))),
-                                 F.lit(0)).cast("long").alias("nombre_anomalies"))
-                 .select(F.lit(27).alias("check_no"), "nombre_anomalies"))
-    per_date = by_product.filter(F.col("d").isNotNull()).groupBy("pid", "d").agg(F.sum("nl").alias("nl"))
-    cat_date = products.filter(F.col("price_date").isNotNull()).groupBy(
-        F.col("product_id").alias("cid"), F.col("price_date").alias("cd")).agg(
-        F.count(F.lit(1)).alias("nc"))
-    parts.append(per_date.join(cat_date, F.col("pid").eqNullSafe(F.col("cid")) & (F.col("d") < F.col("cd")))
-                 .agg(F.coalesce(F.sum(F.col("nl") * F.col("nc")), F.lit(0)).cast("long")
-                      .alias("nombre_anomalies"))
-                 .select(F.lit(28).alias("check_no"), "nombre_anomalies"))
+    parts.append(_wide_counts(declared.agg(F.count_if(F.col("cart_id").isNull() | ~q.is_close("cart_price", computed)).alias("n")), {"n": 22}))
 
+    # Catalogue pairings (27, 28) multiply the counts of both sides.
+    def pairs(check: int, catalogue: DataFrame, theirs: str, ours: str, fails: F.Column) -> DataFrame:
+        sold = facts.by_sale.groupBy(F.col("product_id").alias("pid"), F.col(ours).alias("ours")).agg(F.sum("n").alias("nl"))
+        listed = catalogue.groupBy("product_id", F.col(theirs).alias("theirs")).agg(F.count(F.lit(1)).alias("nc"))
+        met = sold.join(listed, F.col("pid").eqNullSafe(F.col("product_id")))
+        return _wide_counts(met.agg(F.sum(F.when(fails, F.col("nl") * F.col("nc"))).alias("n")), {"n": check})
+
+    parts += [pairs(27, q.internal_eur(products), "product_price_original", "price", ~q.is_close("ours", "theirs")),
+              pairs(28, products, "price_date", "date", F.col("ours") < F.col("theirs"))]
     parts.append(_wide_counts(q.product_rule_counts(products),
                               {"invalid_currency": 23, "invalid_source": 24,
                                "source_currency_mismatch": 25, "invalid_catalogue_price": 26}))
-    return q.union_all([p.select(F.col("check_no").cast("int"),
-                                 F.col("nombre_anomalies").cast("long")) for p in parts])
+    return q.union_all(parts)
 
 
 def quality_report(spark: SparkSession, model: Model, clock: str | None = None) -> DataFrame:
@@ -267,83 +265,104 @@ def raw_data_audit(feeds: Feeds, model: Model) -> DataFrame:
 def table_constraints(model: Model) -> DataFrame:
     """One row per stored-table constraint with its violations: not-null on every
     model column, primary keys, foreign keys and value checks (a null check
-    condition passes, as in SQL)."""
+    condition passes, as in SQL).
+
+    Each table is grouped once by its key for both its null cells and its key, and once by
+    each reference. PANIER is written first where it comes from the lines.
+    """
+    tables = {CLIENT: model.client, PRODUIT: model.product, LIGNE_PANIER: model.cart_line,
+              PANIER: staged(model.cart, "cart-headers") if model.derived else model.cart}
     parts = []
-    for t in MODEL_TABLES:
-        cols = MODEL_COLUMNS[t]
-        counts = model.table(t).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        long = counts.unpivot([], list(cols), "column_name", "violations")
-        parts.append(long.select(
-            F.concat(F.lit(t + "."), F.col("column_name"), F.lit(".not_null")).alias("constraint_name"),
-            F.lit("not_null").alias("kind"), F.col("violations").cast("long")))
-    diag = q.key_diagnostics(model)
-    parts.append(diag.select(
-        F.concat("table_name", F.lit("."), "key_column", F.lit(".primary_key")).alias("constraint_name"),
-        F.lit("primary_key").alias("kind"),
-        (F.col("null_keys") + F.col("shared_rows")).cast("long").alias("violations")))
+    for t, df in tables.items():
+        cols, key = MODEL_COLUMNS[t], PRIMARY_KEYS[t]
+        others = [c for c in cols if c != key]
+        keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(_nulls(c)) for c in others])
+        lost = F.col(key).isNull()
+        found = keys.agg(F.sum(F.when(lost, F.col("n"))).alias(_nulls(key)), *[F.sum(_nulls(c)).alias(_nulls(c)) for c in others],
+                         F.sum(F.when(lost | (F.col("n") > 1), F.col("n"))).alias("key"))
+        names = {_nulls(c): (f"{t}.{c}.not_null", "not_null") for c in cols} | {"key": (f"{t}.{key}.primary_key", "primary_key")}
+        parts.append(_constraint_rows(found, names))
     for child, fk, parent, pk in FOREIGN_KEYS:
-        parts.append(q.foreign_key_violations(model.table(child), fk, model.table(parent), pk).select(
-            F.lit(f"{child}.{fk}.foreign_key").alias("constraint_name"),
-            F.lit("foreign_key").alias("kind"), "violations"))
-    p = model.product
+        found = q.foreign_key_violations(tables[child], fk, tables[parent], pk)
+        parts.append(_constraint_rows(found, {"violations": (f"{child}.{fk}.foreign_key", "foreign_key")}))
     cur, src = F.col("currency_original"), F.col("product_source")
     checks = {
-        "PRODUIT.product_price_original.check": F.col("product_price_original") > 0,
-        "PRODUIT.currency_original.check": cur.isin("EUR", "USD"),
-        "PRODUIT.product_source.check": src.isin("INTERNE", "EXTERNE"),
-        "PRODUIT.source_currency.check": ((src == "INTERNE") & (cur == "EUR"))
-        | ((src == "EXTERNE") & (cur == "USD")),
+        "product_price_original": F.col("product_price_original") > 0,
+        "currency_original": cur.isin("EUR", "USD"),
+        "product_source": src.isin("INTERNE", "EXTERNE"),
+        "source_currency": ((src == "INTERNE") & (cur == "EUR")) | ((src == "EXTERNE") & (cur == "USD")),
     }
-    names = list(checks)
-    c = p.agg(*[F.coalesce(F.count_if(~cond), F.lit(0)).alias(f"c{i}")
-                for i, cond in enumerate(checks.values())])
-    long = c.unpivot([], [f"c{i}" for i in range(len(names))], "slot", "violations")
-    label = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(f"c{i}"), F.lit(n))])
-    parts.append(long.select(label[F.col("slot")].alias("constraint_name"),
-                             F.lit("check").alias("kind"), F.col("violations").cast("long")))
+    found = model.product.agg(*[F.count_if(~holds).alias(c) for c, holds in checks.items()])
+    parts.append(_constraint_rows(found, {c: (f"{PRODUIT}.{c}.check", "check") for c in checks}))
     return q.union_all(parts)
 
 
+def _constraint_rows(found: DataFrame, names: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row of violations as a row per constraint; ``names`` gives each column's constraint and kind."""
+    label = F.create_map(*[x for c, (name, kind) in names.items() for x in (F.lit(c), F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind")))])
+    long = found.select(*[F.col(c).cast("long") for c in names]).unpivot([], list(names), "slot", "n")
+    return long.select(label[F.col("slot")]["name"].alias("constraint_name"), label[F.col("slot")]["kind"].alias("kind"),
+                       F.coalesce("n", F.lit(0)).alias("violations"))
+
+
 def diagnostic_summary(model: Model) -> DataFrame:
-    """Structural and business-rule totals rolled up from the drill-downs.
+    """The drill-downs in numbers: ``family``, ``diagnostic``, what it counts (``unit``) and ``anomalies``.
 
-    Structural: columns holding nulls, lines in groups of identical lines,
-    key problems (null or shared keys) and distinct unknown references.
-    Business: conflicting carts, invalid lines, reconciliation mismatches at
-    the cent, sales dated before their price date and repeated pairs.
+    Structural: columns holding nulls, identical lines, rows with a null or shared key and
+    unknown references. Business: conflicting carts, invalid lines, totals off by more than a
+    cent, sales unlike the catalogue price or dated before it, and repeated pairs. Each family
+    has a total per unit, as columns, rows and carts don't add up.
     """
-    struct_parts = [
-        q.missing_by_column(model).agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("columns_with_nulls").alias("diagnostic"), "n"),
-        q.duplicate_rows(model.cart_line).agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("identical_lines").alias("diagnostic"), "n"),
-        q.key_diagnostics(model).agg(F.sum(F.col("null_keys") + F.col("shared_rows")).alias("n"))
-        .select(F.lit("key_problem_rows").alias("diagnostic"), "n"),
-        q.orphan_values(model).agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("unknown_references").alias("diagnostic"), "n"),
-    ]
-    conflicts = q.cart_conflicts(model.cart_line)
-    lines = q.line_rule_counts(model.cart_line)
-    cent_lines = model.cart_line.agg(F.count_if(~q.is_close(
-        "products_price", F.col("amount") * F.col("price"), q.CENT_RTOL, q.CENT_ATOL)).alias("n"))
-    business_parts = [
-        conflicts.agg(F.count_if(F.col("multi_client") | F.col("multi_date") | F.col("multi_total"))
-                      .alias("n")).select(F.lit("conflicting_carts").alias("diagnostic"), "n"),
-        lines.select(F.lit("invalid_quantity").alias("diagnostic"), F.col("invalid_quantity").alias("n")),
-        lines.select(F.lit("invalid_unit_price").alias("diagnostic"),
-                     F.col("invalid_unit_price").alias("n")),
-        cent_lines.select(F.lit("line_total_off_by_more_than_a_cent").alias("diagnostic"), "n"),
-        q.cart_reconciliation(model.cart_line).agg(F.count_if("mismatch").alias("n"))
-        .select(F.lit("cart_total_off_by_more_than_a_cent").alias("diagnostic"), "n"),
-        q.sale_before_price_date(model.cart_line, model.product)
-        .select(F.lit("sale_before_price_date").alias("diagnostic"), F.col("pairs").alias("n")),
-        q.repeated_pairs(model.cart_line)
-        .select(F.lit("repeated_pair_lines").alias("diagnostic"), F.col("rows_involved").alias("n")),
-    ]
-    s = q.union_all(struct_parts).withColumn("family", F.lit("structural"))
-    b = q.union_all(business_parts).withColumn("family", F.lit("business"))
-    detail = s.unionByName(b).select("family", "diagnostic",
-                                     F.coalesce("n", F.lit(0)).cast("long").alias("anomalies"))
-    totals = detail.groupBy("family").agg(F.sum("anomalies").cast("long").alias("anomalies")) \
-        .select("family", F.lit("total").alias("diagnostic"), "anomalies")
-    return detail.unionByName(totals)
+    facts = line_facts(model.cart_line)
+    lines, products = model.cart_line, model.product
+    carts = facts.by_cart.select(*CART_COLUMNS) if model.derived else model.cart
+    nulls, keys = [], []
+    for t, df in {CLIENT: model.client, PRODUIT: products, PANIER: carts}.items():
+        nulls.append(df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in MODEL_COLUMNS[t]]))
+        keys.append(_key_problems(df.groupBy(PRIMARY_KEYS[t]).agg(F.count(F.lit(1)).alias("n")), PRIMARY_KEYS[t]))
+    nulls.append(facts.by_cart.agg(F.max(F.col("cart_id").isNull().cast("int")).alias("cart_id"), *[
+        F.max((F.col(_nulls(c)) > 0).cast("int")).alias(c) for c in MODEL_COLUMNS[LIGNE_PANIER] if c != "cart_id"]))
+    # Lines grouped by all columns, then by key: identical lines and key problems from one reading.
+    same = lines.groupBy(*q.DUPLICATE_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_key = same.groupBy("trsx_id").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("identical"))
+    key_lines = per_key.agg(F.sum("identical").alias("identical_lines"),
+                            F.sum(F.when(F.col("trsx_id").isNull() | (F.col("n") > 1), F.col("n"))).alias("n"))
+    unknown = [sold.join(known, key, "left_anti").agg(F.count(key).alias("n")) for key, sold, known in (
+        ("client_id", lines.select("client_id").distinct(), model.client), ("product_id", facts.by_sale.select("product_id").distinct(), products))]
+    held = F.col("cart_id").isNotNull()
+    computed = F.coalesce(q.round_money("computed"), F.lit(0.0))
+    per_cart = facts.by_cart.agg(
+        F.count_if(held & (F.col("multi_client") | F.col("multi_date") | F.col("multi_total"))).alias("conflicting_carts"),
+        F.count_if(held & ~q.is_close("declared", computed, q.CENT_RTOL, q.CENT_ATOL)).alias("cart_total_off_by_more_than_a_cent"),
+        F.sum("invalid_quantity").alias("invalid_quantity"), F.sum("invalid_unit_price").alias("invalid_unit_price"),
+        F.sum("line_total_off_a_cent").alias("line_total_off_by_more_than_a_cent"))
+    sales = facts.by_sale.select("product_id", "price", "date", "n")
+    prices = dated_prices(products).select("product_id", "prices")
+    matched = salted_join(sales, prices, ["product_id"], salt_on=["price", "date"], how="left")
+    past = F.filter("prices", lambda p: p["price_date"] <= F.col("date"))
+    unlike = ~q.is_close("price", F.get(past, F.size(past) - 1)["price"], q.CENT_RTOL, q.CENT_ATOL)
+
+    def rows(df: DataFrame, family: str, units: dict[str, str]) -> DataFrame:
+        unit = F.create_map(*[F.lit(x) for pair in units.items() for x in pair])
+        long = df.select(*[F.col(c).cast("long") for c in units]).unpivot([], list(units), "diagnostic", "n")
+        return long.select(F.lit(family).alias("family"), "diagnostic", unit[F.col("diagnostic")].alias("unit"), F.coalesce("n", F.lit(0)).alias("n"))
+
+    one = lambda frames, name: [df.select(sum((F.col(c) for c in df.columns), F.lit(0)).alias(name)) for df in frames]
+    detail = q.union_all([
+        *[rows(df, "structural", {"columns_with_nulls": "columns"}) for df in one(nulls, "columns_with_nulls")],
+        *[rows(df, "structural", {"key_problem_rows": "rows"}) for df in one([*keys, key_lines.select("n")], "key_problem_rows")],
+        *[rows(df, "structural", {"unknown_references": "keys"}) for df in one(unknown, "unknown_references")],
+        rows(key_lines, "structural", {"identical_lines": "lines"}),
+        rows(per_cart, "business", {
+            "conflicting_carts": "carts", "cart_total_off_by_more_than_a_cent": "carts", "invalid_quantity": "lines",
+            "invalid_unit_price": "lines", "line_total_off_by_more_than_a_cent": "lines"}),
+        rows(matched.agg(F.sum(F.when(unlike, F.col("n"))).alias("price_unlike_catalogue")), "business", {"price_unlike_catalogue": "lines"}),
+        rows(q.sale_before_price_date(lines, products), "business", {"pairs": "pairs"}).withColumn("diagnostic", F.lit("sale_before_price_date")),
+        rows(q.repeated_pairs(lines), "business", {"rows_involved": "lines"}).withColumn("diagnostic", F.lit("repeated_pair_lines")),
+    ]).groupBy("family", "diagnostic", "unit").agg(F.sum("n").alias("anomalies"))
+    totals = detail.groupBy("family", "unit").agg(F.sum("anomalies").alias("anomalies"))
+    return detail.unionByName(totals.select("family", F.lit("total").alias("diagnostic"), "unit", "anomalies"))
+
+
+def _key_problems(groups: DataFrame, key: str) -> DataFrame:
+    return groups.agg(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))).alias("n"))

@@ -24,14 +24,21 @@ _CSV_OPTIONS = {
 def plain_decimal(c: F.Column) -> F.Column:
     """A double's shortest exact digits as plain text: no exponent, no trailing zeros, none lost."""
     text = c.cast("string")
-    part = lambda k: F.regexp_extract(text, r"^(-?)(\d+)(?:\.(\d+))?(?:E(-?\d+))?$", k)
-    digits = F.concat(part(2), part(3))
-    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
-    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
-    at = F.greatest(point, F.lit(1))
-    plain = F.concat(part(1), F.regexp_replace(F.substring(padded, F.lit(1), at), r"^0+(?=\d)", ""), F.lit("."),
-                     F.substring(padded, at + 1, F.length(padded)))
-    return F.when(text.rlike(r"\d"), F.regexp_replace(plain, r"\.?0*$", "")).otherwise(text)
+    # Most numbers have no exponent and at most a ".0" too many; only the others are taken apart.
+    return F.when(~text.contains("E"), F.when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2)).otherwise(text)).when(
+        text.rlike(r"\d"), _without_exponent(text)).otherwise(text)
+
+
+def _without_exponent(text: F.Column) -> F.Column:
+    """``-1.25E7`` and the like, written out. Java writes one digit before the point."""
+    sign, number = F.when(text.startswith("-"), "-").otherwise(""), F.translate(text, "-", "")
+    small = text.contains("E-")
+    digits = F.regexp_replace(F.translate(F.substring_index(number, "E", 1), ".", ""), "0+$", "")
+    power = F.substring_index(number, "E", -1).cast("int")
+    behind = F.concat(F.lit("0."), F.repeat(F.lit("0"), power - 1), digits)
+    before = F.concat(digits, F.repeat(F.lit("0"), power + 1 - F.length(digits)))
+    cut = F.when(F.length(digits) > power + 1, F.concat(digits.substr(F.lit(1), power + 1), F.lit("."), digits.substr(power + 2, F.length(digits))))
+    return F.concat(sign, F.when(small, behind).otherwise(F.coalesce(cut, before)))
 
 
 def _as_csv_columns(df: DataFrame, table: str) -> DataFrame:
@@ -48,7 +55,7 @@ def _as_csv_columns(df: DataFrame, table: str) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, table: str, folder: str) -> None:
-    _as_csv_columns(df, table).write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+    _as_csv_columns(df, table).write.options(**_CSV_OPTIONS).csv(folder)
 
 
 def read_csv_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
@@ -57,14 +64,31 @@ def read_csv_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
             .option("multiLine", "true").option("mode", "FAILFAST").csv(folder))
 
 
-def export_tables(spark: SparkSession, model: Model, out_dir: str) -> DataFrame:
+class ExportMismatch(RuntimeError):
+    """An exported table doesn't read back as it was written."""
+
+
+def export_tables(spark: SparkSession, model: Model, root: str, version: str) -> DataFrame:
     """Write the four model tables as CSV, read them back and compare as multisets.
 
+    Each table has a folder of its own under ``root/export/<version>``. The newest export
+    whose tables all read back alike is the current one (see :func:`current_export`).
     Returns one row per table: rows written, rows read and whether the rows match.
     """
+    folder = f"{root.rstrip('/')}/export/{version}"
     for t in MODEL_TABLES:
-        write_csv_table(model.table(t).select(*MODEL_COLUMNS[t]), t, f"{out_dir.rstrip('/')}/{t}")
-    return _compare(spark, model, out_dir)
+        write_csv_table(model.table(t).select(*MODEL_COLUMNS[t]), t, f"{folder}/{t}")
+    # Four rows; the comparison must have run before the export counts.
+    found = _compare(spark, model, folder).collect()
+    if all(r["same_rows"] for r in found):
+        spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/export/commits")
+    return spark.createDataFrame(found, "table_name string, rows_written bigint, rows_read bigint, same_rows boolean")
+
+
+def current_export(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete export, which replaces all earlier ones."""
+    newest = spark.read.parquet(f"{root.rstrip('/')}/export/commits").agg(F.max("version")).first()[0]
+    return f"{root.rstrip('/')}/export/{newest}"
 
 
 def _compare(spark: SparkSession, model: Model, out_dir: str) -> DataFrame:

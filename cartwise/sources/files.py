@@ -7,13 +7,17 @@ file's modification time as arrival time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cartwise.model import FEED_COLUMNS
+from cartwise.model import FEED_COLUMNS, FEEDS
+from cartwise.sources.feeds import Feeds, MissingInputError
+from cartwise.sources.storage import data_files, exists, read_ends
 
 CSV_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8",
@@ -91,9 +95,51 @@ def _with_landing(df: DataFrame, feed: str) -> DataFrame:
     return out.drop("_metadata")
 
 
-def xml_is_complete(spark: SparkSession, path: str, root_tag: str) -> bool:
-    """Whether every file under ``path`` ends with the closing root tag, so a file
-    cut off between records is not taken for a complete one."""
-    tails = spark.read.text(path, wholetext=True).select(
-        F.rtrim(F.col("value")).endswith(f"</{root_tag}>").alias("ok"))
-    return tails.filter(~F.col("ok")).limit(1).count() == 0
+def xml_is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether every file under ``path`` ends with its root's closing tag.
+
+    A file cut off between two records would otherwise be read as a complete one. Only both
+    ends of a file are read.
+    """
+    return not cut_off_files(spark, path)
+
+
+def cut_off_files(spark: SparkSession, path: str) -> list[str]:
+    """The XML files under ``path`` that don't end with the closing tag of their root."""
+    def cut_off(file: str) -> bool:
+        head, tail = read_ends(spark, file)
+        root = re.search(rb"<([^\s<>/!?]+)", re.sub(rb"<!--.*?-->", b"", head, flags=re.S))
+        closing = re.sub(rb"<!--.*?-->|\s+$", b"", tail, flags=re.S).rstrip()
+        empty = root and re.search(rb"<" + re.escape(root[1]) + rb"(\s[^<>]*)?/>$", closing)
+        return not (root and (empty or re.search(rb"</" + re.escape(root[1]) + rb"\s*>$", closing)))
+
+    return [file for file in data_files(spark, path) if cut_off(file)]
+
+
+@dataclass(frozen=True)
+class FeedFile:
+    """Where a feed was delivered: a file or folder, and for XML the tag of its records."""
+
+    path: str
+    row_tag: str | None = None
+
+
+class IncompleteFileError(RuntimeError):
+    """XML files that were cut off."""
+
+
+def load_files(spark: SparkSession, files: dict[str, FeedFile]) -> Feeds:
+    """The four feeds from their delivered files, refused before any is read.
+
+    One error names all missing files, another all XML files that are cut off. Cells of CSV
+    files may hold line breaks, so each file is read by one task; large feeds come as several.
+    """
+    missing = {f: "not delivered" if f not in files else f"no file at {files[f].path}"
+               for f in FEEDS if f not in files or not exists(spark, files[f].path) or not data_files(spark, files[f].path)}
+    if missing:
+        raise MissingInputError(missing)
+    cut = [file for f in FEEDS if files[f].row_tag for file in cut_off_files(spark, files[f].path)]
+    if cut:
+        raise IncompleteFileError("cut off before the closing root tag: " + ", ".join(cut))
+    return Feeds(**{name: read_xml_feed(spark, file.path, name, file.row_tag) if file.row_tag
+                    else read_csv_feed(spark, file.path, name, multiline=True) for name, file in files.items()})

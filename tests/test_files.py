@@ -52,8 +52,8 @@ def test_xml_scan(spark, scratch):
     rows = read_xml_feed(spark, path, "shopper_feed", "Client").orderBy("record_pos").collect()
     assert rows[0]["client_id"] == "007" and rows[0]["name"] == " Ada " and rows[0]["age"] is None
     assert rows[0]["status"] == "active" and rows[1]["name"] is None
-    assert xml_is_complete(spark, path, "Clients")
+    assert xml_is_complete(spark, path)
     cut = os.path.join(scratch, "cut.xml")
     with open(cut, "w") as f:
         f.write("<Clients><Client><client_id>1</client_id></Client>")
-    assert not xml_is_complete(spark, cut, "Clients")
+    assert not xml_is_complete(spark, cut)

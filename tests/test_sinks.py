@@ -12,7 +12,7 @@ from cartwise.operators.build import build_model
 from cartwise.plans.report import table_constraints
 from cartwise.plans.run import run_quality_batch
 from cartwise.sources import publish
-from cartwise.sources.export import BOM, export_tables
+from cartwise.sources.export import BOM, current_export, export_tables
 from cartwise.sources.history import read_history
 from tests import fixture as fx
 
@@ -24,26 +24,26 @@ def test_export_round_trip_keeps_awkward_values(spark, scratch):
                ("CLI0003", "", "27", "M", "2020-06-01", "active")]
     lines = fx.set_line(fx.LINES, 0, "cart_price", "123456789.12")
     model = build_model(fx.feeds(spark, clients=clients, lines=lines))
-    out = export_tables(spark, model, os.path.join(scratch, "export")).collect()
+    out = export_tables(spark, model, scratch, "first").collect()
     assert all(r["same_rows"] and r["rows_written"] == r["rows_read"] for r in out)
-    first = sorted(glob.glob(os.path.join(scratch, "export", "CLIENT", "part-*.csv")))[0]
+    first = sorted(glob.glob(os.path.join(current_export(spark, scratch), "CLIENT", "part-*.csv")))[0]
     raw = open(first, "rb").read()
     assert raw.startswith(BOM.encode("utf-8") + b"client_id,")
-    panier = b"".join(open(p, "rb").read() for p in glob.glob(os.path.join(scratch, "export", "PANIER", "*.csv")))
+    panier = b"".join(open(p, "rb").read() for p in glob.glob(os.path.join(scratch, "export", "first", "PANIER", "*.csv")))
     assert b"123456789.12" in panier and b"E" not in panier.replace(b"PANIER", b"")
 
 
 def test_publication_is_all_or_nothing(spark, scratch):
     model = build_model(fx.feeds(spark))
-    rows = publish.publish_tables(spark, model, table_constraints(model), scratch, "v1").collect()
+    rows = publish.publish_tables(spark, model, table_constraints, scratch, "v1").collect()
     assert {r["table_name"]: r["rows"] for r in rows} == {
         "CLIENT": 3, "PRODUIT": 3, "PANIER": 3, "LIGNE_PANIER": 5}
     bad = build_model(fx.feeds(spark, clients=fx.CLIENTS + [fx.CLIENTS[0]]))
     with pytest.raises(publish.ConstraintViolation) as err:
-        publish.publish_tables(spark, bad, table_constraints(bad), scratch, "v2")
+        publish.publish_tables(spark, bad, table_constraints, scratch, "v2")
     assert "CLIENT.client_id.primary_key" in str(err.value)
     # A staged but uncommitted version stays invisible.
-    publish.stage_version(bad, scratch, "v3")
+    publish.stage_tables(spark, publish.model_tables(bad), scratch, "v3")
     assert publish.latest_version(spark, scratch) == "v1"
     tables = publish.read_published(spark, scratch)
     assert tables["CLIENT"].count() == 3 and spark.table("PANIER").count() == 3
