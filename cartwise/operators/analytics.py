@@ -78,15 +78,20 @@ def revenue_summary(model: Model) -> DataFrame:
         "panier_minimum", "panier_maximum")
 
 
-def _daily(model: Model) -> DataFrame:
-    return dated_carts(model).groupBy("date").agg(
+def _daily(dated: DataFrame) -> DataFrame:
+    return dated.groupBy("date").agg(
         F.count(F.lit(1)).cast("long").alias("nombre_paniers"),
         money_sum("cart_price").alias("s"))
 
 
 def daily_sales(model: Model) -> DataFrame:
     """Carts and revenue per day with sales; days without carts are absent."""
-    return _daily(model).select("date", "nombre_paniers", _revenue("s").alias("chiffre_affaires"))
+    return daily_sales_of(model.cart)
+
+
+def daily_sales_of(headers: DataFrame) -> DataFrame:
+    """:func:`daily_sales` from cart headers alone."""
+    return _daily(headers.filter(F.col("cart_id").isNotNull() & F.col("date").isNotNull())).select("date", "nombre_paniers", _revenue("s").alias("chiffre_affaires"))
 
 
 def cumulative_revenue(model: Model) -> DataFrame:
@@ -96,7 +101,7 @@ def cumulative_revenue(model: Model) -> DataFrame:
     day), never over carts or lines.
     """
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = _daily(model)
+    d = _daily(dated_carts(model))
     return d.select(
         "date",
         _revenue("s").alias("chiffre_affaires_journalier"),

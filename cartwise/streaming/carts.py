@@ -1,136 +1,49 @@
 """Cart headers and daily sales kept current as line batches arrive.
 
-Each micro-batch is merged into versioned snapshots of two tables:
-
-* carts: one header per cart_id (null cart_id as one row), holding the values of
-  the cart's line with the smallest line_pos seen so far. Merging is a minimum
-  over line_pos, so it is idempotent (replaying a batch changes nothing) and
-  independent of batch boundaries.
-* daily: per purchase date, the number of carts and the exact sum of their
-  declared totals, over cart headers. When a batch changes a cart's header,
-  the old header's contribution is subtracted and the new one added, so late
-  lines update past days and no day is ever closed.
-
-Each batch is merged into the newest snapshot and gives the next one, which becomes
-visible when its commit marker is written. A batch that comes again after a crash
-changes nothing, and a stream with a new checkpoint goes on from the carts there are.
-One stream at a time may write to a cart table.
+Each batch appends the headers of its own carts to a Parquet table, and nothing else. A cart
+may so have several headers there; reading takes the one with the smallest line_pos, the
+cart's first line in file order, whenever that line arrived. A batch that comes again after a
+crash adds rows that change nothing, and no day is ever closed to late lines.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwise.functions.numeric import MONEY, round_money
+from cartwise.operators.analytics import daily_sales_of
 from cartwise.operators.build import CART_COLUMNS, build_cart, build_cart_line
 from cartwise.sources.location import is_missing
-from cartwise.streaming.ingest import cart_line_stream
+from cartwise.streaming.ingest import cart_line_stream, run_stream
 
 CART_SCHEMA = "cart_id string, first_line_pos bigint, date date, cart_price double, client_id string"
-DAILY_SCHEMA = "date date, nombre_paniers bigint, s decimal(38,10)"
-_MARKER = "_COMMITTED"
-
-
-def merge_cart_headers(current: DataFrame, batch_lines: DataFrame) -> DataFrame:
-    """Carts after merging a batch of typed lines: new carts are inserted and a
-    cart is replaced only by a line with a smaller line_pos."""
-    incoming = build_cart(batch_lines).select(*CART_COLUMNS)
-    both = current.select(*CART_COLUMNS).unionByName(incoming)
-    best = both.groupBy("cart_id").agg(F.min(F.struct(
-        "first_line_pos", "date", "cart_price", "client_id")).alias("h"))
-    return best.select("cart_id", "h.first_line_pos", "h.date", "h.cart_price", "h.client_id")
-
-
-def _contributions(headers: DataFrame, sign: int) -> DataFrame:
-    dated = headers.filter(F.col("cart_id").isNotNull() & F.col("date").isNotNull())
-    return dated.groupBy("date").agg(
-        (F.count(F.lit(1)) * sign).cast("long").alias("nombre_paniers"),
-        (F.coalesce(F.sum(F.col("cart_price").cast(MONEY)), F.lit(0).cast(MONEY)) * sign)
-        .cast(MONEY).alias("s"))
 
 
-def merge_daily(daily: DataFrame, old_headers: DataFrame, new_headers: DataFrame) -> DataFrame:
-    """Daily carts and exact revenue after replacing ``old_headers`` by ``new_headers``."""
-    parts = daily.select("date", "nombre_paniers", "s") \
-        .unionByName(_contributions(old_headers, -1)).unionByName(_contributions(new_headers, 1))
-    merged = parts.groupBy("date").agg(F.sum("nombre_paniers").cast("long").alias("nombre_paniers"),
-                                       F.sum("s").cast(MONEY).alias("s"))
-    return merged.filter(F.col("nombre_paniers") > 0)
+def append_headers(lines: DataFrame, table_dir: str) -> None:
+    """Add the headers of a batch of typed lines, one row per cart of the batch."""
+    build_cart(lines).select(*CART_COLUMNS).write.mode("append").parquet(table_dir)
 
 
-class CartState:
-    """Versioned snapshots of the cart and daily tables under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _dir(self, version: str) -> str:
-        return f"{self.root}/version={version}"
-
-    def committed(self) -> list[str]:
-        try:
-            rows = self.spark.read.text(f"{self.root}/version=*/{_MARKER}").distinct().collect()
-        except AnalysisException as error:
-            if is_missing(error):
-                return []
+def current_carts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The cart table as of now: one header per cart, the null cart included."""
+    try:
+        headers = spark.read.schema(CART_SCHEMA).parquet(table_dir)
+    except AnalysisException as error:
+        if not is_missing(error):
             raise
-        return sorted(r["value"] for r in rows)
-
-    def latest(self) -> str | None:
-        versions = self.committed()
-        return versions[-1] if versions else None
-
-    def carts(self, version: str | None = None) -> DataFrame:
-        version = self.latest() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], CART_SCHEMA)
-        return self.spark.read.parquet(f"{self._dir(version)}/carts")
-
-    def daily_state(self, version: str | None = None) -> DataFrame:
-        version = self.latest() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], DAILY_SCHEMA)
-        return self.spark.read.parquet(f"{self._dir(version)}/daily")
+        return spark.createDataFrame([], CART_SCHEMA)
+    return build_cart(headers.withColumnRenamed("first_line_pos", "line_pos"))
 
-    def daily_sales(self, version: str | None = None) -> DataFrame:
-        """Carts and revenue per day with sales, revenue rounded half away from zero."""
-        return self.daily_state(version).select(
-            "date", "nombre_paniers", round_money("s").alias("chiffre_affaires"))
 
-    def apply_batch(self, batch_lines: DataFrame) -> None:
-        """Merge one micro-batch of typed lines into new snapshots (idempotent)."""
-        previous = self.latest()
-        carts = self.carts(previous)
-        daily = self.daily_state(previous)
-        number = int(previous.split("-")[0]) + 1 if previous else 0
-        # A name of its own: what an interrupted attempt left behind is never touched or read.
-        version = f"{number:012d}-{uuid.uuid4().hex}"
-        out = self._dir(version)
-        merge_cart_headers(carts, batch_lines).write.parquet(f"{out}/carts")
-        merged = self.spark.read.parquet(f"{out}/carts")
-        # Carts whose header this batch changes (new carts included): compared
-        # null-safely on every column against the previous snapshot.
-        same = [merged[c].eqNullSafe(carts[c]) for c in CART_COLUMNS]
-        changed_new = merged.join(carts, same, "left_anti")
-        keys = changed_new.select(F.col("cart_id").alias("k"))
-        changed_old = carts.join(keys, carts["cart_id"].eqNullSafe(keys["k"]), "left_semi")
-        merge_daily(daily, changed_old, changed_new).write.parquet(f"{out}/daily")
-        self.spark.createDataFrame([(version,)], "value string").write.text(f"{out}/{_MARKER}")
+def current_daily_sales(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Carts and revenue per day with sales, as of now."""
+    return daily_sales_of(current_carts(spark, table_dir))
 
 
-def start_cart_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
-                      available_now: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream arriving lines into the cart and daily snapshots under ``state_root``."""
-    state = CartState(spark, state_root)
+def start_cart_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Stream arriving lines into the cart table at ``table_dir``."""
     lines = build_cart_line(cart_line_stream(spark, landing_dir, max_files_per_trigger))
-    writer = (lines.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, _: state.apply_batch(df)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_stream(lines.writeStream.foreachBatch(lambda batch, _: append_headers(batch, table_dir)), checkpoint_dir, available_now).start()

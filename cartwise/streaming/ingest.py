@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from cartwise.model import FEED_COLUMNS
@@ -18,7 +18,10 @@ CART_LINE_FEED_SCHEMA = StructType(
 
 def cart_line_stream(spark: SparkSession, landing_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw cart-line files of ``landing_dir`` as a stream, oldest files first."""
+    """The raw cart-line files of ``landing_dir`` as a stream, oldest files first.
+
+    With ``max_files_per_trigger`` 1, every delivered file is a batch of its own.
+    """
     reader = spark.readStream.schema(CART_LINE_FEED_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -35,7 +38,10 @@ def start_cart_line_ingest(spark: SparkSession, landing_dir: str, table_dir: str
     watermark is set: late lines are accepted like any other.
     """
     typed = build_cart_line(cart_line_stream(spark, landing_dir, max_files_per_trigger))
-    writer = (typed.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_dir)
+    return run_stream(typed.writeStream.format("parquet").outputMode("append"), checkpoint_dir, available_now).start(table_dir)
+
+
+def run_stream(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> DataStreamWriter:
+    """The writer set to go through all files there are and stop, or to look for new ones every minute."""
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
