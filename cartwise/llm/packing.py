@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cartwise.llm.hashing import slices
 from cartwise.llm.shared import staged
 
 CAPACITY = 2048
@@ -53,23 +55,28 @@ class WordTokenizer:
 
     def _learn(self, new: list[str]) -> None:
         """Encode words that aren't known yet; a word of letters shares its ids with its other case, and before a comma or full stop."""
-        split = {word: (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "") for word in new}
-        split = {word: (stem.lower() if stem.isascii() and stem.isalpha() else stem, end) for word, (stem, end) in split.items()}
+        split = {}
+        for word in new:
+            # Letters such as the dotted capital I lower into one with an accent behind it, which would join the mark.
+            apart = word[-1:] in (",", ".") and word[:-1].isalpha() and word[:-1].lower()[-1].isalpha()
+            stem, end = (word[:-1], word[-1]) if apart else (word, "")
+            # Python alone lowers a final capital sigma by its place.
+            split[word] = (stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem, end)
         todo = list({part for pair in split.values() for part in pair}.difference(self.known))
+        known = self.known
         for part, found in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+            known[part] = array("I", found.ids).tobytes()
         for word, (stem, end) in split.items():
-            self.known[word] = self.known[stem] + self.known[end]
+            known[word] = known[stem] + known[end]
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
-        for text in texts:
-            parts = text.replace("\n", " ").split(" ")
-            new = list(set(parts).difference(self.known))
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(set(parts))
-            self._learn(new)
-            yield b"".join(map(self.known.__getitem__, parts))
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit numbers; new words of all texts are encoded in one go."""
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*parts).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, set().union(*parts)
+        self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool) -> DataFrame:
@@ -91,10 +98,10 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bo
             kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
             return pa.RecordBatch.from_arrays([pa.array(c, kinds[f.split()[1]]) for c, f in zip(zip(*rows), fields.split(", "))], names)
 
-        for batch in batches:
+        for batch in (some for whole in batches for some in slices(whole, "text", 1 << 20)):
             rows, held = [], 0
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = next(encode([text.as_py() or ""])) + end
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encode([text or "" for text in batch["text"].to_pylist()])):
+                ids += end
                 n = len(ids) // 4
                 start = 0
                 while start < n:  # the longest piece that the rest of the document fills
@@ -236,33 +243,37 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, wi
     for row in counts.groupBy("class").agg(F.sum("n").alias("n")).collect():
         demand[row["class"]] = row["n"]
 
-    # Ranks of a class run through its patterns: from each bound on, a sequence takes so many pieces.
-    plan: dict[int, list[tuple[int, int, int]]] = {k: [] for k in np.flatnonzero(demand)}
+    # Ranks of a class run through its patterns: from each bound on, a sequence takes so many pieces, the first of them
+    # behind the longer pieces of its pattern. So every piece finds its place alone, and no token ids are shuffled.
+    plan: dict[int, list[tuple[int, int, int, int]]] = {k: [] for k in np.flatnonzero(demand)}
     given, sequences = np.zeros(len(classes), np.int64), 0
     for pattern, times in cutting_patterns(demand, classes, capacity):
-        for k in np.flatnonzero(pattern):
-            plan[k].append((int(given[k]), int(pattern[k]), sequences))
+        offset = 0
+        for k in np.flatnonzero(pattern)[::-1]:
+            plan[k].append((int(given[k]), int(pattern[k]), sequences, offset))
             given[k] += int(pattern[k]) * times
+            offset += int(pattern[k] * classes[k])
         sequences += times
     tables = {k: np.array(v, np.int64).T for k, v in plan.items()}
 
-    @F.pandas_udf("long")
-    def sequence(kind: pd.Series, rank: pd.Series) -> pd.Series:
-        out, kinds, ranks = np.zeros(len(kind), np.int64), kind.to_numpy(), rank.to_numpy()
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(kind: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        out, kinds, ranks = np.zeros((2, len(kind)), np.int64), kind.to_numpy(), rank.to_numpy()
         for k in np.unique(kinds):
             here = kinds == k
-            first, each, base = tables[k]
+            first, each, base, offset = tables[k]
             at = np.searchsorted(first, ranks[here], "right") - 1
-            out[here] = base[at] + (ranks[here] - first[at]) // each[at]
-        return pd.Series(out)
+            turn = ranks[here] - first[at]
+            out[:, here] = base[at] + turn // each[at], offset[at] + turn % each[at] * classes[k]
+        return pd.DataFrame({"sequence_id": out[0], "offset": out[1]})
 
     before = Window.partitionBy("class").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = counts.select(F.col("part").alias("_part"), F.col("class").alias("_class"), (F.sum("n").over(before) - F.col("n")).alias("_first"))
+    # Staged, so that Spark sees how small this is and needn't shuffle the pieces to join it.
+    offsets = staged(counts.select(F.col("part").alias("_part"), F.col("class").alias("_class"), (F.sum("n").over(before) - F.col("n")).alias("_first")),
+                     "first-ranks")
     placed = pieces.join(offsets, (F.col("part") == F.col("_part")) & (F.col("class") == F.col("_class"))).withColumn(
-        "sequence_id", sequence("class", F.col("_first") + F.col("turn")))
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "part", "turn").rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumn("offset", F.sum("length").over(inside) - F.col("length")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *(["ids"] if with_ids else []))
+        "place", place("class", F.col("_first") + F.col("turn")))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "place.sequence_id", "place.offset", *(["ids"] if with_ids else []))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
