@@ -19,18 +19,30 @@ from cartwise.llm.shared import staged
 from cartwise.llm.site_lines import drop_site_lines
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator uses, with all others in one, so that none clashes with what it adds."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("others"), *used)
+
+
+def _together(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    return found.select(*[F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules.
 
-    The verdicts are staged with their rows: a filter on the verdict itself would be
+    The verdict goes through an outer explode: a plain filter, or the one that Spark derives from an inner explode, would be
     pushed below the measures and repeat them.
     """
-    return staged(judge_documents(docs).select(*docs.columns, F.col("kept").alias("_kept")), "judged").where("_kept").drop("_kept")
+    judged = judge_documents(_apart(docs, "text", "lang")).select("others", "text", "lang", "kept")
+    passed = judged.select("others", "text", "lang", F.explode_outer(F.when(F.col("kept"), F.array(F.lit(True)))).alias("passed")).where("passed")
+    return _together(passed, docs, "text", "lang")
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without their source's boilerplate lines; one with nothing else is left empty."""
-    return drop_site_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    used = ("doc_id", "text", "source", "n_chars")
+    return _together(drop_site_lines(_apart(docs, *used)).withColumn("n_chars", F.length("text").cast("long")), docs, *used)
 
 
 def near_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
