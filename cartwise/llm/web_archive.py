@@ -167,7 +167,8 @@ def read_chunks(archives: DataFrame, folder: str, with_data: bool = True) -> Dat
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return archives.repartition("path").mapInArrow(read, fields)
+    # The list itself is tiny; without a number of its own, Spark would read all archives in one task.
+    return archives.repartition(archives.count() or 1, "path").mapInArrow(read, fields)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
