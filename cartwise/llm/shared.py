@@ -24,11 +24,13 @@ def words(text: Column) -> Column:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors share.
 
-    It is the session's ``spark.checkpoint.dir``. Only a session without one (a
-    local run) gets a scratch folder of its own.
+    It is the session's ``spark.checkpoint.dir``. Without one, a local session gets a
+    scratch folder of its own; on a cluster that is an error, as executors couldn't read it.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
