@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,10 @@ from cartwise.llm.shared import staged
 
 CAPACITY = 2048
 END = 1
-#: Words whose token ids a task remembers at once.
+#: Words whose token ids a Python worker remembers at once.
 REMEMBERED = 400_000
+#: Stands between words that are encoded in one text.
+MARK = "|"
 
 
 def piece_lengths(capacity: int, fine: int = 16) -> np.ndarray:
@@ -43,8 +45,8 @@ def piece_lengths(capacity: int, fine: int = 16) -> np.ndarray:
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
-    Only for tokenizers that fold case and never join characters across a blank or a
-    line feed, or letters and marks, so that a text's ids are those of its words.
+    Only for tokenizers that fold case, have one id for MARK and never join characters
+    across a blank or a line feed, or letters and marks, so that a text's ids are those of its words.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,6 +54,19 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def _encode(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. Words are encoded a thousand to a text, which takes half the time of single ones."""
+        plain = [word for word in words if MARK not in word]
+        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)] + [[word] for word in words if MARK in word]
+        texts = [f" {MARK} ".join(group) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            marks = 4 * np.flatnonzero(ids == self.mark) if len(group) > 1 else np.zeros(0, np.int64)
+            data = ids.tobytes()
+            for word, low, high in zip(group, [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)], strict=True):
+                yield word, data[low:high]
 
     def _learn(self, new: list[str]) -> None:
         """Encode words that aren't known yet; a word of letters shares its ids with its other case, and before a comma or full stop."""
@@ -62,10 +77,8 @@ class WordTokenizer:
             stem, end = (word[:-1], word[-1]) if apart else (word, "")
             # Python alone lowers a final capital sigma by its place.
             split[word] = (stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem, end)
-        todo = list({part for pair in split.values() for part in pair}.difference(self.known))
         known = self.known
-        for part, found in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
-            known[part] = array("I", found.ids).tobytes()
+        known.update(self._encode(list({part for pair in split.values() for part in pair}.difference(known))))
         for word, (stem, end) in split.items():
             known[word] = known[stem] + known[end]
 
@@ -79,6 +92,12 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, own)) for own in parts]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker; its later tasks find the words of the earlier ones."""
+    return WordTokenizer(path)
+
+
 def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool) -> DataFrame:
     """Cut every document's ids into pieces of the lengths that patterns are made of.
 
@@ -90,7 +109,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bo
         ", ids binary" if with_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, turns, part = WordTokenizer(tokenizer), np.zeros(len(classes), np.int64), TaskContext.get().partitionId()
+        encode, turns, part = word_tokenizer(tokenizer), np.zeros(len(classes), np.int64), TaskContext.get().partitionId()
         end = np.array([END], "<u4").tobytes()
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
