@@ -3,9 +3,10 @@
 Documents are cut into full sequences and a remainder, the remainder into one large
 piece and at most a few small ones of about a hundred allowed lengths, so that no room
 is lost to rounding. The pieces' length histogram is the demand of a linear program whose
-columns are patterns (how many pieces of each length share a sequence). New patterns are priced by a
-knapsack dynamic program until none lowers the number of sequences; the rounded
-patterns are then handed to the documents by their rank within their class.
+columns are patterns (how many pieces of each length share a sequence) and further cuts of
+pieces that leave too much room, such as those just over half a sequence long. New patterns
+are priced by a knapsack dynamic program until none lowers the number of sequences; the
+rounded patterns are then handed to the documents by their rank within their class.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ CAPACITY = 2048
 END = 1
 #: Words whose token ids a Python worker remembers at once.
 REMEMBERED = 400_000
+#: What a further cut of a piece may cost, in sequences: it must save about four tokens of padding.
+CUT_COST = 0.002
 #: Stands between words that are encoded in one text.
 MARK = "|"
 
@@ -42,6 +45,23 @@ def piece_lengths(capacity: int, fine: int = 16) -> np.ndarray:
     return np.array(bounds)
 
 
+def further_cuts(sizes: np.ndarray, capacity: int) -> dict[int, list[int]]:
+    """The classes that a piece of a class may be cut into once more, so that it fits beside whole ones of its length.
+
+    Whole pieces of one length leave the same room in each sequence; the parts have that
+    length, then whatever is left. Rooms under a sixteenth of the sequence aren't worth a cut.
+    """
+    cuts = {}
+    for k, size in enumerate(sizes.tolist()):
+        room, left, parts = capacity % size, size, []
+        while left and room >= capacity // 16:
+            parts.append(int(np.searchsorted(sizes, min(left, room), "right")) - 1)
+            left -= int(sizes[parts[-1]])
+        if parts:
+            cuts[k] = parts
+    return cuts
+
+
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
@@ -103,9 +123,11 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bo
 
     ``part`` and ``turn`` number the pieces of a class within a task, which gives each
     a rank without sorting: the rows must be staged before the ranks are used.
+    ``parts_crc32`` are the checksums of the parts of its further cut.
     """
     classes = piece_lengths(capacity)
-    fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int, part int, turn long" + (
+    bounds = {k: np.cumsum([0, *classes[parts]]).tolist() for k, parts in further_cuts(classes, capacity).items()}
+    fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int, part int, turn long, parts_crc32 array<long>" + (
         ", ids binary" if with_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +136,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bo
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             names = [f.split()[0] for f in fields.split(", ")]
-            kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+            kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
             return pa.RecordBatch.from_arrays([pa.array(c, kinds[f.split()[1]]) for c, f in zip(zip(*rows), fields.split(", "))], names)
 
         for batch in (some for whole in batches for some in slices(whole, "text", 1 << 20)):
@@ -126,7 +148,9 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bo
                 while start < n:  # the longest piece that the rest of the document fills
                     k = int(np.searchsorted(classes, n - start, "right")) - 1
                     piece = ids[4 * start:4 * (start + int(classes[k]))]
-                    rows.append((doc, start, int(classes[k]), zlib.crc32(piece), n, k, part, int(turns[k])) + ((piece,) if with_ids else ()))
+                    at = bounds.get(k, ())
+                    parts = [zlib.crc32(piece[4 * low:4 * high]) for low, high in zip(at, at[1:])]
+                    rows.append((doc, start, int(classes[k]), zlib.crc32(piece), n, k, part, int(turns[k]), parts) + ((piece,) if with_ids else ()))
                     turns[k] += 1
                     start += int(classes[k])
                 held += len(ids)
@@ -163,69 +187,79 @@ def knapsack(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[floa
     return float(best[capacity]), pattern
 
 
-def relaxed_patterns(need: np.ndarray, sizes: np.ndarray, capacity: int, gap: float, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Solve the linear program by column generation: the basis' patterns (columns) and how often each is used.
+def relaxed_patterns(need: np.ndarray, sizes: np.ndarray, capacity: int, cuts: np.ndarray, gap: float,
+                     rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Solve the linear program by column generation: the basis' columns, their costs and how often each is used.
 
-    A round prices new patterns at a mean of the current prices and those that gave the
-    best lower bound, which steadies them. It ends within ``gap`` of the bound, or after
-    ``rounds`` rounds with a solution that is feasible all the same.
+    A column is a pattern, which costs a sequence, or one of ``cuts``, at CUT_COST: it
+    takes a piece of one class (1) and gives its parts (-1 each). A round prices new
+    patterns at a mean of the current prices and those that gave the best lower bound,
+    which steadies them. It ends within ``gap`` of the bound, or after ``rounds`` rounds
+    with a solution that is feasible all the same.
     """
     m, rng = len(need), np.random.default_rng(0)
-    basis = np.diag((capacity // sizes).astype(float))
+    basis, costs = np.diag((capacity // sizes).astype(float)), np.ones(m)
     inverse = np.diag(1 / np.diag(basis))
-    amounts, pool = inverse @ need, np.zeros((0, m))
+    amounts, pool, pool_costs = inverse @ need, np.zeros((0, m)), np.zeros(0)
     steady = sizes / capacity
     bound, weight = float(need @ steady), 0.5
     for _ in range(rounds):
         while len(pool):
-            worth = pool @ inverse.sum(0)
-            pattern = pool[int(worth.argmax())]
-            if worth.max() <= 1 + 1e-7:
+            gain = pool @ (costs @ inverse) - pool_costs
+            best = int(gain.argmax())
+            if gain[best] <= 1e-7:
                 break
-            step = inverse @ pattern
+            step = inverse @ pool[best]
             ratio = np.where(step > 1e-9, amounts / np.where(step > 1e-9, step, 1), np.inf)
             leaves = int(ratio.argmin())
             entering = ratio[leaves]
             amounts = np.maximum(amounts - entering * step, 0)
             amounts[leaves] = entering
-            basis[:, leaves] = pattern
+            basis[:, leaves], costs[leaves] = pool[best], pool_costs[best]
             inverse[leaves] /= step[leaves]
             others = np.arange(m) != leaves
             inverse[others] -= np.outer(step[others], inverse[leaves])
-        prices = inverse.sum(0)
+        prices = costs @ inverse
         mean = weight * steady + (1 - weight) * prices
+        for cut in cuts:  # shorter pieces first: for a valid bound, none may be worth more than its parts and the cut
+            mean[cut > 0] = min(mean[cut > 0][0], CUT_COST - (cut * (cut < 0)) @ mean)
         value, pattern_for = knapsack(mean, sizes, capacity)
-        if need @ mean / value > bound:
-            bound, steady = float(need @ mean / value), mean / value
-        if bound >= amounts.sum() * (1 - gap):
+        mean /= max(value, 1)  # scaling down keeps it valid for the cuts as well
+        if need @ mean > bound:
+            bound, steady = float(need @ mean), mean
+        if bound >= (costs @ amounts) * (1 - gap):
             break
         new = [pattern_for(capacity)]
         for k in rng.choice(m, min(m, 48), replace=False):
             new.append(pattern_for(capacity - int(sizes[k])))
             new[-1][k] += 1
-        pool = np.vstack([pool, new])
+        if not len(pool):
+            pool, pool_costs = cuts, np.full(len(cuts), CUT_COST)
+        pool, pool_costs = np.vstack([pool, new]), np.append(pool_costs, np.ones(len(new)))
         if (np.array(new) @ prices).max() > 1 + 1e-7:
             weight = 0.5
         elif weight:
             weight = weight / 2 if weight > 0.05 else 0.0
         else:
             break
-    return basis, amounts
+    return basis, costs, amounts
 
 
 def cutting_patterns(demand: np.ndarray, sizes: np.ndarray, capacity: int, gap: float = 3e-3,
-                     rounds: int = 150) -> list[tuple[np.ndarray, int]]:
-    """Patterns (pieces of each class) and how many sequences use each; together they hold the demand exactly.
+                     rounds: int = 150) -> tuple[dict[int, int], list[tuple[np.ndarray, int]]]:
+    """How many pieces of a class to cut further, and patterns (pieces of each class) with how many sequences use each.
 
-    The linear program's amounts are rounded down; further sequences take what is
-    left, longest pieces first.
+    Together the patterns hold the demand exactly, as it is after the cuts. The linear
+    program's amounts are rounded down; further sequences take what is left, longest
+    pieces first.
     """
-    used = np.flatnonzero(demand)
-    size, left, out = sizes[used], demand[used].copy(), []
+    cuts = {k: parts for k, parts in further_cuts(sizes, capacity).items() if demand[k]}
+    used = np.union1d(np.flatnonzero(demand), [part for parts in cuts.values() for part in parts]).astype(int)
+    size, left, further, out = sizes[used], demand[used].copy(), {}, []
 
     def use(pattern: np.ndarray, most: float) -> None:
         held = pattern > 0
-        times = min(most, int((left[held] // pattern[held]).min()))
+        times = min(most, int((left[held] // pattern[held]).min())) if held.any() else 0
         if times > 0:
             whole = np.zeros(len(demand), np.int64)
             whole[used] = pattern
@@ -233,16 +267,27 @@ def cutting_patterns(demand: np.ndarray, sizes: np.ndarray, capacity: int, gap:
             left[:] -= int(times) * pattern
 
     if len(used):
-        basis, amounts = relaxed_patterns(left.astype(float), size, capacity, gap, rounds)
+        columns = np.zeros((len(cuts), len(used)))
+        for column, (k, parts) in zip(columns, cuts.items()):
+            np.subtract.at(column, np.searchsorted(used, parts), 1)
+            column[np.searchsorted(used, k)] = 1
+        # A trace of every class keeps equal steps from going in circles.
+        need = left + np.random.default_rng(1).uniform(1e-4, 1e-3, len(used))
+        basis, costs, amounts = relaxed_patterns(need, size, capacity, columns, gap, rounds)
+        for k in np.flatnonzero(costs < 1):
+            kind = int(used[basis[:, k] > 0][0])
+            further[kind] = min(int(amounts[k]), int(demand[kind]))  # parts aren't cut again
+            left -= further[kind] * basis[:, k].round().astype(np.int64)
         for k in np.argsort(-amounts):
-            use(basis[:, k].round().astype(np.int64), int(amounts[k] + 1e-6))
+            if costs[k] == 1:
+                use(basis[:, k].round().astype(np.int64), int(amounts[k] + 1e-6))
     while left.any():
         pattern, room = np.zeros(len(used), np.int64), capacity
         for k in range(len(used) - 1, -1, -1):
             pattern[k] = min(left[k], room // size[k])
             room -= pattern[k] * size[k]
         use(pattern, np.inf)
-    return out
+    return {k: n for k, n in further.items() if n}, out
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -264,16 +309,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, wi
 
     # Ranks of a class run through its patterns: from each bound on, a sequence takes so many pieces, the first of them
     # behind the longer pieces of its pattern. So every piece finds its place alone, and no token ids are shuffled.
-    plan: dict[int, list[tuple[int, int, int, int]]] = {k: [] for k in np.flatnonzero(demand)}
+    further, patterns = cutting_patterns(demand, classes, capacity)
+    plan: dict[int, list[tuple[int, int, int, int]]] = {k: [] for k in range(len(classes))}
     given, sequences = np.zeros(len(classes), np.int64), 0
-    for pattern, times in cutting_patterns(demand, classes, capacity):
+    for pattern, times in patterns:
         offset = 0
         for k in np.flatnonzero(pattern)[::-1]:
             plan[k].append((int(given[k]), int(pattern[k]), sequences, offset))
             given[k] += int(pattern[k]) * times
             offset += int(pattern[k] * classes[k])
         sequences += times
-    tables = {k: np.array(v, np.int64).T for k, v in plan.items()}
+    tables = {k: np.array(v, np.int64).T for k, v in plan.items() if v}
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(kind: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -290,11 +336,37 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, wi
     # Staged, so that Spark sees how small this is and needn't shuffle the pieces to join it.
     offsets = staged(counts.select(F.col("part").alias("_part"), F.col("class").alias("_class"), (F.sum("n").over(before) - F.col("n")).alias("_first")),
                      "first-ranks")
-    placed = pieces.join(offsets, (F.col("part") == F.col("_part")) & (F.col("class") == F.col("_class"))).withColumn(
-        "place", place("class", F.col("_first") + F.col("turn")))
+    ranked = pieces.join(offsets, (F.col("part") == F.col("_part")) & (F.col("class") == F.col("_class"))).withColumn(
+        "rank", F.col("_first") + F.col("turn"))
+    placed = (_cut_further(ranked, further, demand, classes, capacity) if further else ranked).withColumn("place", place("class", "rank"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "place.sequence_id", "place.offset", *(["ids"] if with_ids else []))
 
 
+def _cut_further(ranked: DataFrame, further: dict[int, int], demand: np.ndarray, classes: np.ndarray, capacity: int) -> DataFrame:
+    """Cut the first so many pieces of some classes into their parts, whose ranks follow those of their class's whole pieces."""
+    cut, taken, rows = further_cuts(classes, capacity), demand.copy(), []
+    for k, n in further.items():
+        taken[k] -= n
+    for k, n in further.items():
+        parts, shift = [], 0
+        for at, part in enumerate(cut[k]):
+            parts.append((at, shift, int(classes[part]), part, int(taken[part])))
+            taken[part] += n
+            shift += int(classes[part])
+        rows.append((k, n, parts))
+    # A row for each of about a hundred classes at most.
+    plan = F.broadcast(ranked.sparkSession.createDataFrame(
+        rows, "kind int, cut long, parts array<struct<at:int,shift:long,length:long,class:int,first:long>>"))
+    piece = lambda shift, length, kind, rank, crc: F.struct(
+        shift.alias("shift"), length.alias("length"), kind.alias("class"), rank.alias("rank"), crc.alias("ids_crc32"))
+    whole = F.array(piece(F.lit(0).cast("long"), F.col("length"), F.col("class"), F.col("rank") - F.coalesce("cut", F.lit(0)), F.col("ids_crc32")))
+    parts = F.transform("parts", lambda p: piece(p["shift"], p["length"], p["class"], p["first"] + F.col("rank"), F.get("parts_crc32", p["at"])))
+    found = ranked.join(plan, F.col("class") == F.col("kind"), "left").withColumn("piece", F.explode(F.when(F.col("rank") < F.col("cut"), parts).otherwise(whole)))
+    ids = [F.substring("ids", (4 * F.col("piece.shift") + 1).cast("int"), (4 * F.col("piece.length")).cast("int")).alias("ids")] if "ids" in ranked.columns else []
+    return found.select("doc_id", (F.col("start") + F.col("piece.shift")).alias("start"), "doc_tokens", *ids,
+                        "piece.length", "piece.class", "piece.rank", "piece.ids_crc32")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences.
 

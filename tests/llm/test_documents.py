@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cartwise.llm import near_documents
 from cartwise.llm.mixing import mix_sources, mixed_documents
 from cartwise.llm.near_documents import near_duplicates
-from cartwise.llm.packing import pack_documents
+from cartwise.llm.packing import WordTokenizer, pack_documents
 from cartwise.llm.quality_rules import judge_documents
 from cartwise.llm.repeated_passages import drop_repeated_phrases, drop_repeated_strings
 from cartwise.llm.site_lines import drop_site_lines
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def split(text):
@@ -169,22 +170,43 @@ def test_mix_meets_its_targets(docs, rows):
     assert sum(len(split(r["text"])) for r in drawn.collect()) == sum(r["taken"] for r in by.values())
 
 
-def test_packing_holds_every_token_once(docs, rows):
+def assert_packed(pieces, texts):
+    """Every token of every document lies in one piece, and sequences have no gaps; returns how many sequences there are."""
     from tokenizers import Tokenizer
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    plain = Tokenizer.from_file(path)
-    pieces = pack_documents(docs, path, with_ids=True).collect()
-    for doc, text, *_ in rows:
+    plain = Tokenizer.from_file(VOCABULARY)
+    for doc, text in texts.items():
         ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
         own = sorted((p for p in pieces if p["doc_id"] == doc), key=lambda p: p["start"])
         assert np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist() == ids
-        assert all(zlib.crc32(p["ids"]) == p["ids_crc32"] and p["doc_tokens"] == len(ids) for p in own)
-    for number in {p["sequence_id"] for p in pieces}:
+        assert [p["start"] for p in own] == [sum(p["length"] for p in own[:i]) for i in range(len(own))]
+        assert all(zlib.crc32(p["ids"]) == p["ids_crc32"] and len(p["ids"]) == 4 * p["length"] and p["doc_tokens"] == len(ids) for p in own)
+    sequences = {p["sequence_id"] for p in pieces}
+    for number in sequences:
         at = 0
         for p in sorted((p for p in pieces if p["sequence_id"] == number), key=lambda p: p["offset"]):
             assert p["offset"] == at
             at += p["length"]
         assert at <= 2048
+    return len(sequences)
+
+
+def test_packing_holds_every_token_once(docs, rows):
+    assert_packed(pack_documents(docs, VOCABULARY, with_ids=True).collect(), {r[0]: r[1] for r in rows})
+
+
+@pytest.mark.parametrize("words", [1100, 1500, 690])
+def test_documents_of_one_length_leave_little_padding(spark, words):
+    texts = {i: " ".join(["a"] * (words - 1)) + " b" for i in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    sequences = assert_packed(pack_documents(docs, VOCABULARY, with_ids=True).collect(), texts)
+    assert sequences * 2048 < 1.04 * 200 * (words + 1)
+
+
+def test_words_keep_their_ids_beside_marks_and_case():
+    tokenizer = WordTokenizer(VOCABULARY)
+    texts = ["a|b | c", "|", "| |", "", " ", "B\u0130LG\u0130. x", "\u03a3\u0391\u03a3, \u03a3\u0391\u03a3", "don't a\tb\n\nC3PO,"]
+    for text, ids in zip(texts, tokenizer(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("operator", [judge_documents, drop_site_lines, near_duplicates, drop_repeated_phrases, drop_repeated_strings, mix_sources])
@@ -193,5 +215,4 @@ def test_empty_tables_stay_empty(spark, operator):
 
 
 def test_packing_of_an_empty_table(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    assert pack_documents(spark.createDataFrame([], SCHEMA), path).count() == 0
+    assert pack_documents(spark.createDataFrame([], SCHEMA), VOCABULARY).count() == 0
