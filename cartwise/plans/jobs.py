@@ -13,7 +13,7 @@ from cartwise.operators import build as b
 from cartwise.operators import profile as p
 from cartwise.operators import quality as q
 from cartwise.plans import report as r
-from cartwise.plans import run
+from cartwise.plans import backfill, run
 from cartwise.sources import export, publish
 from cartwise.sources.feeds import load_feed, load_feeds, source_row_counts
 from cartwise.sources.history import append_report, read_history
@@ -192,6 +192,12 @@ def quality_report(spark, feeds_dir):
     return r.quality_report(spark, _model(spark, feeds_dir))
 
 
+def quality_backfill(spark, feeds_dir):
+    model = _model(spark, feeds_dir)
+    lines = b.build_cart_line(load_feed(spark, feeds_dir, "cart_line_feed"), ("src_file",))
+    return backfill.report_by_delivery(model.client, model.product, lines)
+
+
 def quality_gate(spark, feeds_dir):
     return r.quality_gate(quality_report(spark, feeds_dir))
 

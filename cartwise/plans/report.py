@@ -93,14 +93,14 @@ def run_clock(now: datetime | None = None) -> str:
     return (now or datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def _wide_counts(df: DataFrame, mapping: dict[str, int]) -> DataFrame:
+def wide_counts(df: DataFrame, mapping: dict[str, int]) -> DataFrame:
     """One row of counts as (check_no, nombre_anomalies) rows."""
     long = df.select(*[F.col(c).cast("long") for c in mapping]).unpivot([], list(mapping), "rule", "n")
     check = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
     return long.select(check[F.col("rule")].cast("int").alias("check_no"), F.coalesce("n", F.lit(0)).alias("nombre_anomalies"))
 
 
-def _nulls(c: str) -> str:
+def null_count(c: str) -> str:
     return f"null_{c}"
 
 
@@ -116,6 +116,16 @@ class LineFacts:
     by_sale: DataFrame
 
 
+def line_faults() -> list[F.Column]:
+    """Aggregates over lines that count their null cells, but for cart_id, and those that break a line rule."""
+    return [
+        *[F.count_if(F.col(c).isNull()).alias(null_count(c)) for c in MODEL_COLUMNS[LIGNE_PANIER] if c != "cart_id"],
+        F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)).alias("invalid_quantity"),
+        F.count_if(F.col("price").isNull() | (F.col("price") < 0)).alias("invalid_unit_price"),
+        F.count_if(~q.is_close("products_price", F.col("amount") * F.col("price"))).alias("line_total_mismatch"),
+    ]
+
+
 def line_facts(lines: DataFrame) -> LineFacts:
     """Group the lines and write both results, so that the raw lines are read twice in all."""
     first = lambda c: F.min_by(c, "line_pos").alias(c)
@@ -126,23 +136,20 @@ def line_facts(lines: DataFrame) -> LineFacts:
         F.count(F.lit(1)).alias("n"), F.min("line_pos").alias("first_line_pos"), first("date"), first("cart_price"), first("client_id"),
         differ("client_id").alias("multi_client"), differ("date").alias("multi_date"), differ("cart_price").alias("multi_total"),
         q.money_sum("products_price").alias("computed"), declared.alias("declared"),
-        *[F.count_if(F.col(c).isNull()).alias(_nulls(c)) for c in MODEL_COLUMNS[LIGNE_PANIER] if c != "cart_id"],
-        F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)).alias("invalid_quantity"),
-        F.count_if(F.col("price").isNull() | (F.col("price") < 0)).alias("invalid_unit_price"),
-        F.count_if(~q.is_close("products_price", expected)).alias("line_total_mismatch"),
+        *line_faults(),
         F.count_if(~q.is_close("products_price", expected, q.CENT_RTOL, q.CENT_ATOL)).alias("line_total_off_a_cent"))
     by_sale = lines.groupBy("product_id", "price", "date").agg(F.count(F.lit(1)).alias("n"))
     return LineFacts(staged(by_cart, "carts"), staged(by_sale, "sales"))
 
 
-def _table_counts(df: DataFrame, table: str, first: dict[str, int]) -> DataFrame:
+def table_counts(df: DataFrame, table: str, first: dict[str, int]) -> DataFrame:
     """Null cells, surplus identical rows and key violations of one table, from one grouping
     by all model columns that is then regrouped by key."""
     cols, key = MODEL_COLUMNS[table], PRIMARY_KEYS[table]
     nulls = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0))
     rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     keys = rows.groupBy(key).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("surplus"), F.sum(F.col("n") * nulls).alias("nulls"))
-    return _wide_counts(keys.agg(
+    return wide_counts(keys.agg(
         F.sum("nulls").alias("nulls"), F.sum("surplus").alias("duplicates"),
         F.sum(F.col("n") - 1 + F.when(F.col(key).isNull(), F.col("n")).otherwise(0)).alias("key")), first)
 
@@ -158,11 +165,11 @@ def check_counts(model: Model, facts: LineFacts | None = None) -> DataFrame:
     products, clients = model.product, model.client
     carts = facts.by_cart.select(*CART_COLUMNS) if model.derived else model.cart
     tables = {CLIENT: clients, PRODUIT: products, PANIER: carts, LIGNE_PANIER: model.cart_line}
-    parts = [_table_counts(df, t, {"nulls": 1 + i, "duplicates": 5 + i, "key": 9 + i}) for i, (t, df) in enumerate(tables.items())]
+    parts = [table_counts(df, t, {"nulls": 1 + i, "duplicates": 5 + i, "key": 9 + i}) for i, (t, df) in enumerate(tables.items())]
 
     known = F.col("cart_id").isNotNull()
     count = lambda c: F.count_if(known & F.col(c)).alias(c)
-    parts.append(_wide_counts(facts.by_cart.agg(
+    parts.append(wide_counts(facts.by_cart.agg(
         *[F.sum(c).alias(c) for c in ("invalid_quantity", "invalid_unit_price", "line_total_mismatch")],
         *map(count, ("multi_client", "multi_date", "multi_total"))),
         {"invalid_quantity": 18, "invalid_unit_price": 19, "line_total_mismatch": 20,
@@ -172,7 +179,7 @@ def check_counts(model: Model, facts: LineFacts | None = None) -> DataFrame:
     def orphans(check: int, child: DataFrame, key: str, parent: DataFrame, weight: str | None = None) -> DataFrame:
         rows = child.groupBy(F.col(key).alias("k")).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n"))
         keys = parent.select(F.col(key).alias("pk")).distinct()
-        return _wide_counts(rows.join(keys, F.col("k").eqNullSafe(F.col("pk")), "left_anti").agg(F.sum("n").alias("n")), {"n": check})
+        return wide_counts(rows.join(keys, F.col("k").eqNullSafe(F.col("pk")), "left_anti").agg(F.sum("n").alias("n")), {"n": check})
 
     parts += [orphans(13, carts, "client_id", clients), orphans(14, facts.by_cart, "cart_id", carts, "n"),
               orphans(15, facts.by_sale, "product_id", products, "n")]
@@ -180,23 +187,31 @@ def check_counts(model: Model, facts: LineFacts | None = None) -> DataFrame:
     totals = facts.by_cart.filter(known).select("cart_id", "computed")
     declared = carts.select("cart_id", "cart_price").join(totals, "cart_id", "left")
     computed = F.coalesce(q.money_value("computed"), F.lit(0.0))
-    parts.append(_wide_counts(declared.agg(F.count_if(F.col("cart_id").isNull() | ~q.is_close("cart_price", computed)).alias("n")), {"n": 22}))
+    parts.append(wide_counts(declared.agg(F.count_if(F.col("cart_id").isNull() | ~q.is_close("cart_price", computed)).alias("n")), {"n": 22}))
 
     # Catalogue pairings (27, 28) multiply the counts of both sides.
     def pairs(check: int, catalogue: DataFrame, theirs: str, ours: str, fails: F.Column) -> DataFrame:
         sold = facts.by_sale.groupBy(F.col("product_id").alias("pid"), F.col(ours).alias("ours")).agg(F.sum("n").alias("nl"))
         listed = catalogue.groupBy("product_id", F.col(theirs).alias("theirs")).agg(F.count(F.lit(1)).alias("nc"))
         met = sold.join(listed, F.col("pid").eqNullSafe(F.col("product_id")))
-        return _wide_counts(met.agg(F.sum(F.when(fails, F.col("nl") * F.col("nc"))).alias("n")), {"n": check})
+        return wide_counts(met.agg(F.sum(F.when(fails, F.col("nl") * F.col("nc"))).alias("n")), {"n": check})
 
     parts += [pairs(27, q.internal_eur(products), "product_price_original", "price", ~q.is_close("ours", "theirs")),
               pairs(28, products, "price_date", "date", F.col("ours") < F.col("theirs"))]
-    parts.append(_wide_counts(q.product_rule_counts(products),
+    parts.append(wide_counts(q.product_rule_counts(products),
                               {"invalid_currency": 23, "invalid_source": 24,
                                "source_currency_mismatch": 25, "invalid_catalogue_price": 26}))
     return q.union_all(parts)
 
 
+def graded() -> F.Column:
+    """A check's status, from its count and its severity; a check without a count conforms to nothing and only informs."""
+    status = F.when(F.col("nombre_anomalies") == 0, F.lit(CONFORMING))
+    for severity, label in STATUS_FOR_SEVERITY.items():
+        status = status.when(F.col("criticite") == severity, F.lit(label))
+    return status.otherwise(F.lit("INFORMATION"))
+
+
 def quality_report(spark: SparkSession, model: Model, clock: str | None = None) -> DataFrame:
     """The 29 report rows: count, status and severity of every check."""
     clock = clock or run_clock()
@@ -208,16 +223,12 @@ def quality_report(spark: SparkSession, model: Model, clock: str | None = None)
         F.lit(29).alias("check_no"), F.lit(0).cast("long").alias("nombre_anomalies"),
         F.format_string(REPEATED_PAIRS_COMMENT, "repeated_pairs", "rows_involved").alias("c29"))
     counts = check_counts(model).withColumn("c29", F.lit(None).cast("string")).unionByName(info)
-    status = F.when(F.col("nombre_anomalies") == 0, F.lit(CONFORMING))
-    for severity, label in STATUS_FOR_SEVERITY.items():
-        status = status.when(F.col("criticite") == severity, F.lit(label))
-    status = status.otherwise(F.lit("INFORMATION"))
     return (F.broadcast(rules).join(counts, "check_no", "left")
             .select(
                 F.col("check_no").cast("int"), F.lit(clock).alias("date_execution"),
                 "controle", "categorie", F.coalesce("nombre_anomalies", F.lit(0)).cast("long")
                 .alias("nombre_anomalies"),
-                status.alias("statut"), "criticite",
+                graded().alias("statut"), "criticite",
                 F.coalesce("c29", "rule_comment").alias("commentaire"))
             .orderBy("check_no"))
 
@@ -276,11 +287,11 @@ def table_constraints(model: Model) -> DataFrame:
     for t, df in tables.items():
         cols, key = MODEL_COLUMNS[t], PRIMARY_KEYS[t]
         others = [c for c in cols if c != key]
-        keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(_nulls(c)) for c in others])
+        keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(null_count(c)) for c in others])
         lost = F.col(key).isNull()
-        found = keys.agg(F.sum(F.when(lost, F.col("n"))).alias(_nulls(key)), *[F.sum(_nulls(c)).alias(_nulls(c)) for c in others],
+        found = keys.agg(F.sum(F.when(lost, F.col("n"))).alias(null_count(key)), *[F.sum(null_count(c)).alias(null_count(c)) for c in others],
                          F.sum(F.when(lost | (F.col("n") > 1), F.col("n"))).alias("key"))
-        names = {_nulls(c): (f"{t}.{c}.not_null", "not_null") for c in cols} | {"key": (f"{t}.{key}.primary_key", "primary_key")}
+        names = {null_count(c): (f"{t}.{c}.not_null", "not_null") for c in cols} | {"key": (f"{t}.{key}.primary_key", "primary_key")}
         parts.append(_constraint_rows(found, names))
     for child, fk, parent, pk in FOREIGN_KEYS:
         found = q.foreign_key_violations(tables[child], fk, tables[parent], pk)
@@ -321,7 +332,7 @@ def diagnostic_summary(model: Model) -> DataFrame:
         nulls.append(df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in MODEL_COLUMNS[t]]))
         keys.append(_key_problems(df.groupBy(PRIMARY_KEYS[t]).agg(F.count(F.lit(1)).alias("n")), PRIMARY_KEYS[t]))
     nulls.append(facts.by_cart.agg(F.max(F.col("cart_id").isNull().cast("int")).alias("cart_id"), *[
-        F.max((F.col(_nulls(c)) > 0).cast("int")).alias(c) for c in MODEL_COLUMNS[LIGNE_PANIER] if c != "cart_id"]))
+        F.max((F.col(null_count(c)) > 0).cast("int")).alias(c) for c in MODEL_COLUMNS[LIGNE_PANIER] if c != "cart_id"]))
     # Lines grouped by all columns, then by key: identical lines and key problems from one reading.
     same = lines.groupBy(*q.DUPLICATE_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_key = same.groupBy("trsx_id").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("identical"))
