@@ -67,8 +67,11 @@ def _sale_changes(by_sale: DataFrame, products: DataFrame) -> list[DataFrame]:
     def pairs(check: int, catalogue: DataFrame, theirs: str, ours: str, fails: Column) -> DataFrame:
         sold = by_sale.groupBy("src_file", F.col("product_id").alias("k"), F.col(ours).alias("ours")).agg(F.sum("n").alias("sold"))
         listed = catalogue.groupBy("product_id", F.col(theirs).alias("theirs")).agg(F.count(F.lit(1)).alias("listed"))
-        met = sold.join(listed, F.col("k").eqNullSafe(F.col("product_id")))
-        return _changes(met, {check: F.when(fails, F.col("sold") * F.col("listed"))})
+        # Compared once for all files; a product may have many prices on both sides.
+        met = sold.select("k", "ours").distinct().join(listed, F.col("k").eqNullSafe(F.col("product_id"))).where(fails)
+        faults = met.groupBy(F.col("k").alias("fk"), F.col("ours").alias("fo")).agg(F.sum("listed").alias("faults"))
+        found = sold.join(faults, F.col("k").eqNullSafe(F.col("fk")) & F.col("ours").eqNullSafe(F.col("fo")))
+        return _changes(found, {check: F.col("sold") * F.col("faults")})
 
     sold = by_sale.groupBy("src_file", F.col("product_id").alias("k")).agg(F.sum("n").alias("n"))
     return [_changes(_unknown(sold, products, "product_id"), {15: F.col("n")}),
