@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,15 @@ def test_large_carts_are_split(spark, sf0001):
     assert whole == split and len(whole) > 100
 
 
+def test_pairs_are_counted_by_as_many_tasks_as_they_need(spark, sf0001):
+    lines = jobs._model(spark, sf0001).cart_line
+    few, many = (bought_together(lines, pairs_per_task=size) for size in (10 ** 6, 100))
+    tasks = [{int(n) for n in re.findall(r"hashpartitioning\([^()]*, (\d+)\), REPARTITION_BY_NUM", df._jdf.queryExecution().executedPlan().toString())}
+             for df in (few, many)]
+    assert not tasks[0] and min(tasks[1]) > 10
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
+
+
 def test_the_report_reads_the_lines_rarely(spark, sf0001):
     plan = jobs.quality_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     # Two more readings went into the staged groupings.
