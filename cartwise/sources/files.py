@@ -33,7 +33,8 @@ def with_file_position(df: DataFrame, name: str) -> DataFrame:
     Rows of one file split are read in order and get consecutive
     ``monotonically_increasing_id`` values, so a small table of splits (one row
     per split with its first id and row count) gives each split's starting
-    position by a running sum; every row then adds its offset in its split.
+    position by a running sum; every row then adds its offset in its split. That table
+    is broadcast, so the rows themselves are never shuffled.
     """
     tagged = df.select("*", F.col("_metadata.file_path").alias("__file"),
                        F.col("_metadata.file_block_start").alias("__block"),
@@ -45,7 +46,7 @@ def with_file_position(df: DataFrame, name: str) -> DataFrame:
         Window.unboundedPreceding, -1)
     starts = splits.select("__part", "__file", "__block", "__first",
                            F.coalesce(F.sum("__n").over(order), F.lit(0)).alias("__start"))
-    positioned = tagged.join(starts, ["__part", "__file", "__block"])
+    positioned = tagged.join(F.broadcast(starts), ["__part", "__file", "__block"])
     return positioned.withColumn(name, F.col("__start") + F.col("__id") - F.col("__first")) \
         .drop("__part", "__file", "__block", "__id", "__first", "__start")
 

@@ -43,6 +43,19 @@ def test_csv_positions_follow_file_order_over_many_splits(spark, scratch):
     assert all(int(r["product_id"][3:]) == r["record_pos"] for r in rows)
 
 
+def test_positions_are_found_without_shuffling_the_rows(spark, scratch):
+    path = os.path.join(scratch, "product.csv")
+    with open(path, "w") as f:
+        f.write("product_id,product_name,product_price,price_date\nPRD1,Lamp,1,2026-01-01\n")
+    # As with files too large for Spark to broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_csv_feed(spark, path, "catalogue_internal")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_xml_scan(spark, scratch):
     path = os.path.join(scratch, "client.xml")
     with open(path, "w") as f:
