@@ -12,6 +12,7 @@ rounded patterns are then handed to the documents by their rank within their cla
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -24,17 +25,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartwise.llm.hashing import slices
+from cartwise.llm.hashing import LOWER, SPACE, slices, utf8
 from cartwise.llm.shared import staged
 
 CAPACITY = 2048
 END = 1
-#: Words whose token ids a Python worker remembers at once.
+#: Parts of words whose token ids a Python worker remembers at once.
 REMEMBERED = 400_000
 #: What a further cut of a piece may cost, in sequences: it must save about four tokens of padding.
 CUT_COST = 0.002
 #: Stands between words that are encoded in one text.
 MARK = "|"
+#: The kind of each byte: white space, an ASCII letter, an apostrophe, other ASCII or a byte of any other character.
+BLANK, LETTER, APOSTROPHE, SIGN, FOREIGN = range(5)
+KINDS = np.full(256, SIGN, np.uint8)
+KINDS[128:], KINDS[SPACE], KINDS[ord("'")] = FOREIGN, BLANK, APOSTROPHE
+KINDS[65:91] = KINDS[97:123] = LETTER
+#: Whether a part of a word starts between two bytes, by 5 times the kind of the first plus that of the second.
+PART_STARTS = np.zeros(25, bool)
+PART_STARTS[[5 * a + b for a, b in [(BLANK, LETTER), (BLANK, APOSTROPHE), (BLANK, SIGN), (BLANK, FOREIGN),
+                                    (LETTER, APOSTROPHE), (LETTER, SIGN), (SIGN, LETTER)]]] = True
 
 
 def piece_lengths(capacity: int, fine: int = 16) -> np.ndarray:
@@ -63,10 +73,11 @@ def further_cuts(sizes: np.ndarray, capacity: int) -> dict[int, list[int]]:
 
 
 class WordTokenizer:
-    """Token ids of whole texts, encoding each distinct word once.
+    """Token ids of whole texts, encoding each distinct part of a word once.
 
-    Only for tokenizers that fold case, have one id for MARK and never join characters
-    across a blank or a line feed, or letters and marks, so that a text's ids are those of its words.
+    Only for byte-level tokenizers that fold case, mark the last token of a word, have one id for
+    MARK and never join characters across white space, or ASCII letters and other ASCII characters
+    (but for an apostrophe and the letters behind it), so that a text's ids are those of its parts.
     """
 
     def __init__(self, path: str) -> None:
@@ -75,41 +86,73 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
+        special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
+
+    def _groups(self, words: list[str], between: str) -> Iterator[tuple[list[str], np.ndarray]]:
+        """The words a thousand to a text, which takes half the time of single ones, and each text's ids."""
+        groups = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([between.join(g) for g in groups], add_special_tokens=False)):
+            yield group, np.array(found.ids, "<u4")
 
     def _encode(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids. Words are encoded a thousand to a text, which takes half the time of single ones."""
-        plain = [word for word in words if MARK not in word]
-        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)] + [[word] for word in words if MARK in word]
-        texts = [f" {MARK} ".join(group) for group in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            marks = 4 * np.flatnonzero(ids == self.mark) if len(group) > 1 else np.zeros(0, np.int64)
-            data = ids.tobytes()
-            for word, low, high in zip(group, [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)], strict=True):
+        """Each word with its ids."""
+        # Letters such as the dotted capital I lower into one with an accent behind it, which is a word of its own.
+        letters = [word for word in words if word.lower().isalpha()]
+        others = list(set(words).difference(letters))
+        for group, ids in self._groups(letters, " "):
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                yield from ((word, data[low:high]) for word, low, high in zip(group, [0, *ends], ends))
+            else:  # the tokenizer knows fewer letters than Python
+                others += group
+        for group, ids in self._groups([word for word in others if MARK not in word], f" {MARK} "):
+            marks, data = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes()
+            for word, low, high in zip(group, [0, *(mark + 4 for mark in marks)], [*marks, len(data)], strict=True):
                 yield word, data[low:high]
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode words that aren't known yet; a word of letters shares its ids with its other case, and before a comma or full stop."""
-        split = {}
-        for word in new:
-            # Letters such as the dotted capital I lower into one with an accent behind it, which would join the mark.
-            apart = word[-1:] in (",", ".") and word[:-1].isalpha() and word[:-1].lower()[-1].isalpha()
-            stem, end = (word[:-1], word[-1]) if apart else (word, "")
-            # Python alone lowers a final capital sigma by its place.
-            split[word] = (stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem, end)
-        known = self.known
-        known.update(self._encode(list({part for pair in split.values() for part in pair}.difference(known))))
-        for word, (stem, end) in split.items():
-            known[word] = known[stem] + known[end]
+        for word in others:
+            if MARK in word:
+                yield word, np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _parts(self, data: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts in order, in lower case, and for each row bound the number of parts before it."""
+        kinds, text = KINDS[data], LOWER[data]
+        # A letter that an accent follows keeps its case, as some have an accented form in lower case only.
+        accented = np.flatnonzero(data[1:] >= 0xCC)
+        text[accented] = data[accented]
+        starts = np.ones(len(data), bool)
+        starts[1:] = PART_STARTS[5 * kinds[:-1] + kinds[1:]]
+        for token in self.special.finditer(data):
+            low, high = token.span()
+            if np.searchsorted(rows, low, "right") < np.searchsorted(rows, high, "left"):
+                continue  # begins in one text and ends in another
+            starts[low + 1:high], starts[low], starts[high:high + 1] = False, True, True
+            text[low:high] = data[low:high]
+        starts[rows[rows < len(data)]] = True
+        inside = kinds != BLANK
+        starts &= inside
+        bounds = np.append(np.flatnonzero(starts[inside]), np.count_nonzero(inside))
+        parts = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(text[inside])])
+        return parts, np.searchsorted(np.flatnonzero(starts), rows)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers; new words of all texts are encoded in one go."""
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*parts).difference(self.known)
+        """Each text's ids as little-endian 32-bit numbers; new parts of all texts are encoded in one go."""
+        parts, rows = self._parts(*utf8(pa.array(texts, pa.large_string())))
+        parts = parts.dictionary_encode()
+        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, words))
+        new = [word for word, ids in zip(words, found) if ids is None]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, set().union(*parts)
-        self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+            self.known = {word: ids for word, ids in zip(words, found) if ids is not None}
+        self.known.update(self._encode(new))
+        found = [self.known[word] if ids is None else ids for word, ids in zip(words, found)]
+        ids = pa.array(found, pa.large_binary()).take(parts.indices)
+        data, bounds = ids.buffers()[2], np.frombuffer(ids.buffers()[1], np.int64)[rows].tolist() if len(ids) else [0] * len(rows)
+        return [data[low:high].to_pybytes() if low < high else b"" for low, high in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -139,7 +182,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bo
             kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
             return pa.RecordBatch.from_arrays([pa.array(c, kinds[f.split()[1]]) for c, f in zip(zip(*rows), fields.split(", "))], names)
 
-        for batch in (some for whole in batches for some in slices(whole, "text", 1 << 20)):
+        for batch in (some for whole in batches for some in slices(whole, "text")):
             rows, held = [], 0
             for doc, ids in zip(batch["doc_id"].to_pylist(), encode([text or "" for text in batch["text"].to_pylist()])):
                 ids += end

@@ -209,6 +209,22 @@ def test_words_keep_their_ids_beside_marks_and_case():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_encoded_once_whatever_marks_surround_them():
+    tokenizer = WordTokenizer(VOCABULARY)
+    tokenizer(["one, (One) one&&& \"ONE\"", "one-one\tone...\none"])
+    assert {part for part in tokenizer.known if "one" in part.lower()} == {"one"}
+
+
+def test_ids_are_those_of_the_whole_text():
+    """Texts made up of characters that lower, compose or split in special ways, and of special tokens, whole and cut off."""
+    rng, tokenizer = random.Random(4), WordTokenizer(VOCABULARY)
+    pieces = [*"abHIT''.,*|<>-_05  \n\t\x1f\xa0\u00e9\u00df\u0130\u03a3\u0416\u4e2d\u0e01\u0331\u0308\u0307\u0338\u00d7\u2026\u00b2\u212a\u1100\u1161",
+              "'s", "'RE", "Don't", "<|endoftext|>", "<|ENDOFTEXT|>", "><|endof", "text|>"]
+    texts = ["><|endof", "text|>", ""] + ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(3000)]
+    for text, ids in zip(texts, tokenizer(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("operator", [judge_documents, drop_site_lines, near_duplicates, drop_repeated_phrases, drop_repeated_strings, mix_sources])
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
