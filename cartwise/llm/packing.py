@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,8 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        # Arrow columns take far less memory than a dictionary, and give it back whole when they are replaced.
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -92,10 +94,16 @@ class WordTokenizer:
         special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
 
+    @property
+    def known(self) -> list[str]:
+        """The parts of words whose ids are remembered."""
+        return self.words.to_pylist()
+
     def _groups(self, words: list[str], between: str) -> Iterator[tuple[list[str], np.ndarray]]:
         """The words a thousand to a text, which takes half the time of single ones, and each text's ids."""
-        groups = [words[i:i + 1000] for i in range(0, len(words), 1000)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast([between.join(g) for g in groups], add_special_tokens=False)):
+        for group in (words[i:i + 1000] for i in range(0, len(words), 1000)):
+            # One text at a time, as the tokenizer's results take many times the memory of their ids.
+            found, = self.tokenizer.encode_batch_fast([between.join(group)], add_special_tokens=False)
             yield group, np.array(found.ids, "<u4")
 
     def _encode(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
@@ -143,14 +151,17 @@ class WordTokenizer:
         """Each text's ids as little-endian 32-bit numbers; new parts of all texts are encoded in one go."""
         parts, rows = self._parts(*utf8(pa.array(texts, pa.large_string())))
         parts = parts.dictionary_encode()
-        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self.known.get, words))
-        new = [word for word, ids in zip(words, found) if ids is None]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        self.known.update(self._encode(new))
-        found = [self.known[word] if ids is None else ids for word, ids in zip(words, found)]
-        ids = pa.array(found, pa.large_binary()).take(parts.indices)
+        places = pc.index_in(parts.dictionary, value_set=self.words).fill_null(-1).to_numpy().copy()
+        new = parts.dictionary.filter(pa.array(places < 0))
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        words = new.to_pylist()
+        encoded = dict(self._encode(words))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, pa.array([encoded[word] for word in words], pa.large_binary())])
+        found = self.ids.take(pa.array(places))
+        if len(self.words) > REMEMBERED:
+            self.words, self.ids = parts.dictionary, found
+        ids = found.take(parts.indices)
         data, bounds = ids.buffers()[2], np.frombuffer(ids.buffers()[1], np.int64)[rows].tolist() if len(ids) else [0] * len(rows)
         return [data[low:high].to_pybytes() if low < high else b"" for low, high in zip(bounds, bounds[1:])]
 
@@ -202,6 +213,8 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bo
                     rows, held = [], 0
             if rows:
                 yield table(rows)
+            del rows
+            pa.default_memory_pool().release_unused()  # else the worker keeps it, also while it waits for its next task
 
     return docs.select("doc_id", "text").mapInArrow(cut, fields)
 
@@ -393,13 +406,13 @@ def _cut_further(ranked: DataFrame, further: dict[int, int], demand: np.ndarray,
     for k, n in further.items():
         parts, shift = [], 0
         for at, part in enumerate(cut[k]):
-            parts.append((at, shift, int(classes[part]), part, int(taken[part])))
+            parts.append({"at": at, "shift": shift, "length": int(classes[part]), "class": part, "first": int(taken[part])})
             taken[part] += n
             shift += int(classes[part])
-        rows.append((k, n, parts))
-    # A row for each of about a hundred classes at most.
+        rows.append({"kind": k, "cut": n, "parts": parts})
+    # A row for each of about a hundred classes at most; as an Arrow table, since Spark starts further Python workers for a list.
     plan = F.broadcast(ranked.sparkSession.createDataFrame(
-        rows, "kind int, cut long, parts array<struct<at:int,shift:long,length:long,class:int,first:long>>"))
+        pa.Table.from_pylist(rows), "kind int, cut long, parts array<struct<at:int,shift:long,length:long,class:int,first:long>>"))
     piece = lambda shift, length, kind, rank, crc: F.struct(
         shift.alias("shift"), length.alias("length"), kind.alias("class"), rank.alias("rank"), crc.alias("ids_crc32"))
     whole = F.array(piece(F.lit(0).cast("long"), F.col("length"), F.col("class"), F.col("rank") - F.coalesce("cut", F.lit(0)), F.col("ids_crc32")))

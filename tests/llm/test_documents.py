@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,6 +218,21 @@ def test_words_are_encoded_once_whatever_marks_surround_them():
     assert {part for part in tokenizer.known if "one" in part.lower()} == {"one"}
 
 
+def test_remembered_words_take_little_memory():
+    tokenizer, words = WordTokenizer(VOCABULARY), 100_000
+    tracemalloc.start()
+    try:
+        arrow = pa.total_allocated_bytes()
+        for start in range(0, words, 20_000):
+            tokenizer([" ".join("".join(chr(97 + int(digit)) for digit in str(i)) + "x" for i in range(start, start + 20_000))])
+        gc.collect()
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert len(tokenizer.known) == words
+    assert held < 60 * words
+
+
 def test_ids_are_those_of_the_whole_text():
     """Texts made up of characters that lower, compose or split in special ways, and of special tokens, whole and cut off."""
     rng, tokenizer = random.Random(4), WordTokenizer(VOCABULARY)
